@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators import cleaning, ledgers, loans, positions
-from marginbook.session import ensure_utc
+from marginbook.operators import (approx, cleaning, graph, ledgers, loans, positions, reconcile,
+                                  reports, slicing)
+from marginbook.plans import lookup
+from marginbook.session import checkpoint_root, ensure_utc
 from marginbook.sources import tables as T
 
 
@@ -134,3 +136,164 @@ def loan_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def outstanding_loans_daily(spark: SparkSession, folder: str) -> DataFrame:
     return loans.outstanding_loans_daily(_block_stats(spark, folder))
+
+
+# Reports ----------------------------------------------------------------------
+
+def _clean(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_fills(T.fills(ensure_utc(spark), folder))
+
+
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.funding_parse(T.funding_payments(ensure_utc(spark), folder))
+
+
+def monthly_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_fees(_clean(spark, folder))
+
+
+def funding_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funding_by_market_month(_parsed(spark, folder))
+
+
+def market_funding_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_funding_rates(_parsed(spark, folder))
+
+
+def daily_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    return reports.daily_cash_flow(ledgers.transfer_ledger(T.transfers(spark, folder)),
+                                   ledgers.daily_funding(T.funding_payments(spark, folder)),
+                                   ledgers.trade_ledger(T.fills(spark, folder)))
+
+
+def market_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_daily_volume(_clean(spark, folder))
+
+
+def top_accounts_by_notional(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_accounts_by_notional(_clean(spark, folder))
+
+
+def order_fill_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_fill_rollup(_clean(spark, folder))
+
+
+def deposit_swap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.deposit_swap_summary(ledgers.deposit_swaps(T.transfers(ensure_utc(spark), folder)))
+
+
+def account_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    return reports.account_activity_span(T.accounts(spark, folder), _clean(spark, folder),
+                                         cleaning.clean_transfers(T.transfers(spark, folder)),
+                                         _parsed(spark, folder))
+
+
+def yearly_statement(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    positioned = _positioned(spark, folder)
+    return reports.yearly_statement(
+        ledgers.transfer_ledger(T.transfers(spark, folder)),
+        ledgers.daily_funding(T.funding_payments(spark, folder)),
+        positioned.select("account_id", "date", "total", "fee_amount"),
+        loans.loan_events(loans.block_stats(positioned)))
+
+
+def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    return reports.duplicate_landings(T.fills(spark, folder), T.transfers(spark, folder),
+                                      T.funding_payments(spark, folder))
+
+
+def shared_tx_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shared_tx_hashes(T.transfers(ensure_utc(spark), folder))
+
+
+def unconfirmed_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unconfirmed_transfers(T.transfers(ensure_utc(spark), folder))
+
+
+def withdrawal_fee_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.withdrawal_fee_gap(T.transfers(ensure_utc(spark), folder))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    return reports.orphan_references(T.fills(spark, folder), T.transfers(spark, folder),
+                                     T.funding_payments(spark, folder), T.export_files(spark, folder),
+                                     T.accounts(spark, folder), T.markets(spark, folder))
+
+
+def late_fills_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_fills_report(_clean(spark, folder))
+
+
+def seq_time_disorder(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.seq_time_disorder(_clean(spark, folder))
+
+
+def funding_without_position(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.funding_without_position(_parsed(spark, folder), _positioned(spark, folder))
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    checkpoint_root(spark)
+    return graph.linked_accounts(cleaning.clean_transfers(T.transfers(spark, folder)))
+
+
+def approx_daily_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_traders(_clean(spark, folder))
+
+
+def approx_notional_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_notional_quantiles(_clean(spark, folder))
+
+
+def approx_top_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_pairs(ledgers.trade_ledger(T.fills(ensure_utc(spark), folder)))
+
+
+def audit_block_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.audit_block_sample(positions.position_audit(_positioned(spark, folder)))
+
+
+# Slices and lookups -------------------------------------------------------------
+
+SLICE_START = "2025-03-01"
+SLICE_END = "2025-03-31"
+
+
+def date_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    """Every ledger row dated in [start, end] (or undated), keyed by ledger, account and reference."""
+    from pyspark.sql import functions as F
+
+    spark = ensure_utc(spark)
+    tr = T.transfers(spark, folder)
+    positioned = _positioned(spark, folder)
+    events = loans.loan_events(loans.block_stats(positioned))
+    loan_ref = F.concat_ws("|", "pair", F.col("block").cast("string"), "label")
+    parts = [
+        ("transfers", ledgers.transfer_ledger(tr), F.col("transfer_id").cast("string"), F.col("date")),
+        ("deposit_swaps", ledgers.deposit_swaps(tr), F.col("transfer_id").cast("string"), F.col("date")),
+        ("funding", ledgers.daily_funding(T.funding_payments(spark, folder)),
+         F.date_format("day", "yyyy-MM-dd"), F.col("day").cast("timestamp")),
+        ("trades", positioned, F.col("fill_id").cast("string"), F.col("date")),
+        ("usdc_loans", loans.usdc_loans(events), loan_ref, F.col("date")),
+        ("crypto_loans", loans.crypto_loans(events), loan_ref, F.col("date")),
+    ]
+    out = None
+    for name, df, ref, date in parts:
+        rows = (df.select(F.lit(name).alias("ledger"), "account_id", ref.alias("ref"), date.alias("date"))
+                .where(slicing.in_range_or_undated(F.col("date"), start, end)))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    return slicing.block_slice(positions.position_audit(_positioned(spark, folder)), start, end)
+
+
+def pair_lookup(spark: SparkSession, folder: str, kind: str = "trade", pair: str | None = None) -> DataFrame:
+    return lookup.pair_lookup(_positioned(spark, folder), kind, pair)

@@ -93,3 +93,54 @@ def funding_parse(funding: DataFrame) -> DataFrame:
     return funding.select("account_id", "market", effective.alias("effective"),
                           utc_day(effective).alias("day"), value.alias("payment_value"),
                           status.alias("status"), "rate", "position_size", "price")
+
+
+# Reference SQL (DuckDB) for the validation steps, used by the tests as an
+# independent statement of the same rules over the raw tables.
+
+FILL_TIME_SQL = r"""CASE
+  WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+    THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ')
+  WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}')
+    THEN try_strptime(created_at, '%Y-%m-%d %H:%M:%S.%g')
+END"""
+
+FILL_REASON_SQL = f"""CASE
+  WHEN ({FILL_TIME_SQL}) IS NULL THEN 'bad_time'
+  WHEN market IS NULL THEN 'no_market'
+  WHEN lower(trim(side)) NOT IN ('buy', 'sell') OR side IS NULL THEN 'bad_side'
+  WHEN size IS NULL THEN 'no_size'
+  WHEN price IS NULL THEN 'no_price'
+END"""
+
+VALID_FILLS_CTE = f"""valid_fills AS (
+  SELECT DISTINCT fill_id, account_id, seq, ({FILL_TIME_SQL}) AS created, market,
+    CASE lower(trim(side)) WHEN 'buy' THEN 'Buy' ELSE 'Sell' END AS side,
+    size, price, fee, liquidity, type, order_id, ingested_at
+  FROM fills WHERE ({FILL_REASON_SQL}) IS NULL
+)"""
+
+CLEAN_FILLS_SQL = f"""WITH {VALID_FILLS_CTE}
+SELECT fill_id, account_id, seq, created, market, side, size, price, fee, liquidity, type,
+       order_id, ingested_at
+FROM valid_fills"""
+
+FILL_QUARANTINE_SQL = f"""SELECT DISTINCT fill_id, account_id, market, created_at, ({FILL_REASON_SQL}) AS reason
+FROM fills WHERE ({FILL_REASON_SQL}) IS NOT NULL"""
+
+ISO_TIME_SQL = "(try_cast({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+
+CLEAN_TRANSFERS_SQL = f"""SELECT DISTINCT transfer_id, account_id, seq,
+  {ISO_TIME_SQL.format(c='created_at')} AS created, type, debit_asset, credit_asset,
+  debit_amount, credit_amount, transaction_hash, status,
+  {ISO_TIME_SQL.format(c='confirmed_at')} AS confirmed,
+  nullif(from_address, '') AS from_address, nullif(to_address, '') AS to_address, ingested_at
+FROM transfers"""
+
+FUNDING_PARSE_SQL = f"""SELECT account_id, market, {ISO_TIME_SQL.format(c='effective_at')} AS effective,
+  CAST({ISO_TIME_SQL.format(c='effective_at')} AS DATE) AS day,
+  try_cast(payment AS DECIMAL(38,18)) AS payment_value,
+  CASE WHEN {ISO_TIME_SQL.format(c='effective_at')} IS NULL THEN 'no_time'
+       WHEN try_cast(payment AS DECIMAL(38,18)) IS NULL THEN 'bad_payment' ELSE 'ok' END AS status,
+  rate, position_size, price
+FROM funding_payments"""

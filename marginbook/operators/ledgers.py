@@ -105,3 +105,36 @@ def trade_ledger(fills: DataFrame) -> DataFrame:
     """One ledger row per valid fill: pair, side, signed amount and total, non-positive fee."""
     rows = with_trade_columns(valid_fill_rows(fills)).dropDuplicates(["fill_id"])
     return rows.select(*TRADE_LEDGER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the ledgers, used by the tests.
+
+TRANSFER_LEDGER_SQL = """SELECT DISTINCT transfer_id, account_id,
+  date_trunc('minute', try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS date,
+  debit_asset AS currency, nullif(credit_asset, '') AS credit_asset, credit_amount,
+  nullif(transaction_hash, '') AS tx_hash, nullif(status, '') AS status,
+  nullif(confirmed_at, '') AS confirmed_at, nullif(from_address, '') AS from_address,
+  nullif(to_address, '') AS to_address,
+  CASE WHEN type = 'FAST_WITHDRAWAL' THEN -debit_amount ELSE debit_amount END AS amount
+FROM transfers"""
+
+DEPOSIT_SWAPS_SQL = """SELECT DISTINCT transfer_id, account_id,
+  try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS date,
+  debit_amount AS sent_amount, debit_asset AS sent_currency,
+  credit_amount AS received_amount, credit_asset AS received_currency,
+  transaction_hash AS tx_hash, CAST(NULL AS DECIMAL(38,18)) AS fee_amount,
+  'USDC' AS fee_currency, 'Swap' AS label, 'Auto Deposit' AS description
+FROM transfers WHERE debit_asset IS DISTINCT FROM 'USDC'"""
+
+DAILY_FUNDING_SQL = """WITH f AS (
+  SELECT account_id, CAST(try_cast(effective_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day,
+         try_cast(payment AS DECIMAL(38,18)) AS p
+  FROM funding_payments
+), g AS (
+  SELECT account_id, day, CAST(round_even(coalesce(sum(p), 0), 10) AS DECIMAL(38,18)) AS amount
+  FROM f WHERE day IS NOT NULL GROUP BY account_id, day
+)
+SELECT account_id, day, amount,
+  CASE WHEN amount < 0 THEN 'Margin Fee' ELSE 'Lending Interest' END AS label,
+  'USDC' AS currency, 'Funding' AS description
+FROM g"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions import money as M
-from marginbook.operators.cleaning import valid_fill_rows
+from marginbook.operators.cleaning import VALID_FILLS_CTE, valid_fill_rows
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
 from marginbook.operators.scan import BUCKET, HOT, assign_buckets, partition_keys, running_sums
 
@@ -122,3 +122,38 @@ def positions_as_of(positioned: DataFrame, as_of) -> DataFrame:
                     F.col("_l.running_sum").alias("position"),
                     F.col("_l.block").cast("bigint").alias("block"),
                     F.col("_l.fill_id").alias("last_fill_id")))
+
+
+# Reference SQL (DuckDB): the trade ledger and plain per-pair windows, used by
+# the tests to check the bucketed plan.
+
+TRADE_LEDGER_CTE = f"""trade_rows AS (
+  SELECT fill_id, account_id, seq, date_trunc('minute', created) AS date, market || 'C' AS pair, side,
+    CAST(CASE WHEN side = 'Sell' THEN -size ELSE size END AS DECIMAL(21,10)) AS amount, price,
+    CAST(CASE WHEN side = 'Sell' THEN -(size * price) ELSE size * price END AS DECIMAL(38,18)) AS total,
+    CAST(CASE WHEN fee > 0 THEN -fee ELSE fee END AS DECIMAL(38,18)) AS fee_amount,
+    'USDC' AS fee_currency
+  FROM valid_fills
+)"""
+
+TRADE_LEDGER_SQL = f"""WITH {VALID_FILLS_CTE}, {TRADE_LEDGER_CTE}
+SELECT * FROM trade_rows"""
+
+POSITION_BLOCKS_CTE = """pos AS (
+  SELECT fill_id, account_id, pair, seq,
+    CAST(round_even(sum(amount) OVER (PARTITION BY account_id, pair ORDER BY seq, fill_id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 8) AS DECIMAL(38,8)) AS running_sum
+  FROM trade_rows
+), blocks AS (
+  SELECT *, running_sum = 0 AS is_flat,
+    CAST(coalesce(sum(CASE WHEN running_sum = 0 THEN 1 ELSE 0 END) OVER (
+      PARTITION BY account_id, pair ORDER BY seq, fill_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS block
+  FROM pos
+)"""
+
+RUNNING_POSITION_SQL = f"""WITH {VALID_FILLS_CTE}, {TRADE_LEDGER_CTE}, {POSITION_BLOCKS_CTE}
+SELECT fill_id, account_id, pair, seq, running_sum FROM pos"""
+
+POSITION_BLOCKS_SQL = f"""WITH {VALID_FILLS_CTE}, {TRADE_LEDGER_CTE}, {POSITION_BLOCKS_CTE}
+SELECT fill_id, account_id, pair, seq, running_sum, is_flat, block FROM blocks"""
