@@ -7,12 +7,15 @@ returns a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.operators import (approx, cleaning, graph, ledgers, loans, positions, reconcile,
                                   reports, slicing)
-from marginbook.plans import lookup
-from marginbook.session import checkpoint_root, ensure_utc
+from marginbook.plans import export, lookup
+from marginbook.session import checkpoint_root, ensure_utc, scratch_path
+from marginbook.sources import export_files
 from marginbook.sources import tables as T
 
 
@@ -297,3 +300,45 @@ def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end:
 
 def pair_lookup(spark: SparkSession, folder: str, kind: str = "trade", pair: str | None = None) -> DataFrame:
     return lookup.pair_lookup(_positioned(spark, folder), kind, pair)
+
+
+# Whole exports -------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    import uuid
+
+    return scratch_path(spark, kind, uuid.uuid4().hex)
+
+
+def run_export(spark: SparkSession, folder: str, out_dir: str) -> str:
+    spark = ensure_utc(spark)
+    export.export_all(spark, T.fills(spark, folder), T.transfers(spark, folder),
+                      T.funding_payments(spark, folder), out_dir)
+    return out_dir
+
+
+def export_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole export into a fresh folder under the checkpoint root and read it back."""
+    out_dir = run_export(spark, folder, os.path.join(_run_folder(spark, "exports"), "Output"))
+    return export.written_files(spark, out_dir)
+
+
+def folder_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    """Export, slice the export folder to [start, end], and read the slice folder back."""
+    out_dir = run_export(spark, folder, os.path.join(_run_folder(spark, "exports"), "Output"))
+    sliced = export.folder_slice(spark, out_dir, start, end)
+    return export.written_files(spark, sliced)
+
+
+# Uploaded export files -------------------------------------------------------------
+
+def export_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return export_files.export_file_ingest(T.export_files(ensure_utc(spark), folder))
+
+
+def export_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return export_files.export_file_rejects(T.export_files(ensure_utc(spark), folder))
+
+
+def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return export_files.export_file_inventory(T.export_files(ensure_utc(spark), folder))
