@@ -342,3 +342,11 @@ def export_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return export_files.export_file_inventory(T.export_files(ensure_utc(spark), folder))
+
+
+def minute_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.minute_volume(_clean(spark, folder))
+
+
+def large_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.large_withdrawals(T.transfers(ensure_utc(spark), folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.dedup import one_per_key
 from marginbook.functions.money import blank_to_null, parse_decimal
 from marginbook.functions.times import parse_fill_time, parse_iso, utc_day
 
@@ -53,14 +54,13 @@ def valid_fill_rows(fills: DataFrame) -> DataFrame:
 
 def clean_fills(fills: DataFrame) -> DataFrame:
     """One row per valid fill_id, normalised; see :func:`fill_quarantine` for the rest."""
-    return valid_fill_rows(fills).dropDuplicates(["fill_id"])
+    return one_per_key(valid_fill_rows(fills), ["fill_id"])
 
 
 def fill_quarantine(fills: DataFrame) -> DataFrame:
     """One row per rejected fill_id, with the raw time text and the first failing reason."""
-    return (validate_fills(fills).where(F.col("reason").isNotNull())
-            .select("fill_id", "account_id", "market", "created_at", "reason")
-            .dropDuplicates(["fill_id"]))
+    return one_per_key(validate_fills(fills).where(F.col("reason").isNotNull())
+                       .select("fill_id", "account_id", "market", "created_at", "reason"), ["fill_id"])
 
 
 def clean_transfers(transfers: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_transfers(transfers: DataFrame) -> DataFrame:
     No row is dropped for its status or a missing asset: the ledgers report
     every transfer.
     """
-    return (transfers.dropDuplicates(["transfer_id"])
+    return (one_per_key(transfers, ["transfer_id"])
             .select("transfer_id", "account_id", "seq",
                     parse_iso("created_at").alias("created"),
                     "type", "debit_asset", "credit_asset", "debit_amount", "credit_amount",

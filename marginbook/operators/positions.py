@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.dedup import one_per_key
 from marginbook.functions import money as M
 from marginbook.operators.cleaning import VALID_FILLS_CTE, valid_fill_rows
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
@@ -44,7 +45,7 @@ def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> Da
     # One hash exchange on (account, market, bucket); de-duplication and all
     # windows below reuse it.
     keys = partition_keys(KEYS, info)
-    part = _one_per_fill(bucketed.repartition(*keys), [*keys, "fill_id"])
+    part = one_per_key(bucketed.repartition(*keys), [*keys, "fill_id"])
     first = running_sums(part, KEYS, ORDER,
                          {"cum_amount": F.col("amount"), "cum_total": F.col("total"),
                           "cum_n": F.lit(1).cast("bigint")}, info)
@@ -59,12 +60,6 @@ def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> Da
         (F.col("cum_n") - 1).cast("bigint").alias("row_in_pair"))
 
 
-def _one_per_fill(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop copies of a fill (identical rows) within the existing partitioning."""
-    rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in rest])
-
-
 def running_position(positioned: DataFrame) -> DataFrame:
     return positioned.select("fill_id", "account_id", "pair", "seq", "running_sum")
 
