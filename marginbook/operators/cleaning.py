@@ -44,23 +44,29 @@ def validate_fills(fills: DataFrame) -> DataFrame:
     return fills.select("*", created.alias("created"), side.alias("side_norm"), reason.alias("reason"))
 
 
-def valid_fill_rows(fills: DataFrame) -> DataFrame:
-    """Valid fills with normalised columns; copies are still present."""
+def valid_fill_rows(fills: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid fills with normalised columns (plus any ``keep`` columns); copies are still present."""
     return (validate_fills(fills).where(F.col("reason").isNull())
             .select("fill_id", "account_id", "seq", "created", "market",
                     F.col("side_norm").alias("side"), "size", "price", "fee",
-                    "liquidity", "type", "order_id", "ingested_at"))
+                    "liquidity", "type", "order_id", "ingested_at", *keep))
+
+
+def unique_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per id. The rows are shuffled by id first, so de-duplication and all
+    per-row parsing after it run spread over tasks, however the input is split."""
+    return one_per_key(df.repartition(key), [key])
 
 
 def clean_fills(fills: DataFrame) -> DataFrame:
     """One row per valid fill_id, normalised; see :func:`fill_quarantine` for the rest."""
-    return one_per_key(valid_fill_rows(fills), ["fill_id"])
+    return valid_fill_rows(unique_rows(fills, "fill_id"))
 
 
 def fill_quarantine(fills: DataFrame) -> DataFrame:
     """One row per rejected fill_id, with the raw time text and the first failing reason."""
-    return one_per_key(validate_fills(fills).where(F.col("reason").isNotNull())
-                       .select("fill_id", "account_id", "market", "created_at", "reason"), ["fill_id"])
+    return (validate_fills(unique_rows(fills, "fill_id")).where(F.col("reason").isNotNull())
+            .select("fill_id", "account_id", "market", "created_at", "reason"))
 
 
 def clean_transfers(transfers: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def clean_transfers(transfers: DataFrame) -> DataFrame:
     No row is dropped for its status or a missing asset: the ledgers report
     every transfer.
     """
-    return (one_per_key(transfers, ["transfer_id"])
+    return (unique_rows(transfers, "transfer_id")
             .select("transfer_id", "account_id", "seq",
                     parse_iso("created_at").alias("created"),
                     "type", "debit_asset", "credit_asset", "debit_amount", "credit_amount",

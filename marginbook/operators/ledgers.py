@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.dedup import one_per_key
 from marginbook.functions import money as M
 from marginbook.functions.times import minute, parse_iso
-from marginbook.operators.cleaning import funding_parse, valid_fill_rows
+from marginbook.operators.cleaning import funding_parse, unique_rows, valid_fill_rows
 
 
 def transfer_ledger(transfers: DataFrame,
@@ -19,7 +18,7 @@ def transfer_ledger(transfers: DataFrame,
     The debit is negated only for the listed types (fast withdrawals by
     default); every other type keeps its sign, and status filters nothing.
     """
-    t = one_per_key(transfers, ["transfer_id"])
+    t = unique_rows(transfers, "transfer_id")
     amount = (F.when(F.col("type").isin(*negated_types), -F.col("debit_amount"))
               .otherwise(F.col("debit_amount")).cast(M.MONEY))
     return t.select(
@@ -44,7 +43,7 @@ def deposit_swaps(transfers: DataFrame, keep_seq: bool = False) -> DataFrame:
     A missing debit asset is kept (null-safe comparison) and the type is not
     looked at, so the same deposit also shows in the transfer ledger.
     """
-    t = one_per_key(transfers, ["transfer_id"])
+    t = unique_rows(transfers, "transfer_id")
     return (t.where(~F.col("debit_asset").eqNullSafe(F.lit(M.USDC)))
             .select("transfer_id", "account_id",
                     parse_iso("created_at").alias("date"),
@@ -104,7 +103,7 @@ TRADE_LEDGER_COLUMNS = ("fill_id", "account_id", "seq", "date", "pair", "side",
 
 def trade_ledger(fills: DataFrame) -> DataFrame:
     """One ledger row per valid fill: pair, side, signed amount and total, non-positive fee."""
-    rows = one_per_key(with_trade_columns(valid_fill_rows(fills)), ["fill_id"])
+    rows = with_trade_columns(valid_fill_rows(unique_rows(fills, "fill_id")))
     return rows.select(*TRADE_LEDGER_COLUMNS)
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions import money as M
 from marginbook.functions.times import month_start, whole_minutes_between
-from marginbook.operators.positions import order_key
 
 BLOCK_KEYS = ["account_id", "pair", "block"]
 SUMMARY_COLUMNS = ("account_id", "pair", "block", "start_date", "last_date", "currency",
@@ -36,16 +35,22 @@ def one_minute():
 def block_stats(positioned: DataFrame) -> DataFrame:
     """One row per block holding fills, with everything the loan reports need."""
     liquidated = F.col("type") == F.lit("LIQUIDATED")
-    g = (positioned.groupBy(*BLOCK_KEYS)
-         .agg(F.min_by("side", order_key()).alias("open_side"),
-              F.min_by("date", order_key()).alias("start_date"),
-              F.max_by("date", order_key()).alias("last_date"),
+    # Fixed-width aggregation buffers (an int for the side, the fill's index in
+    # its pair for the order) let Spark hash-aggregate without sorting.
+    first = F.col("row_in_pair")
+    side_code = F.when(F.col("side") == "Buy", F.lit(1)).when(F.col("side") == "Sell", F.lit(2))
+    # Grouping on the market as well keeps the aggregate inside the windows'
+    # (account, market) partitioning: no second exchange unless keys were bucketed.
+    g = (positioned.groupBy("account_id", "market", "pair", "block")
+         .agg(F.min_by(side_code, first).alias("_open"),
+              F.min_by("date", first).alias("start_date"),
+              F.max_by("date", first).alias("last_date"),
               F.max("cum_total").alias("_max_total"),
-              F.min_by(F.col("cum_total") - F.col("total"), order_key()).alias("_base_total"),
+              F.min_by(F.col("cum_total") - F.col("total"), first).alias("_base_total"),
               F.min("cum_amount").alias("_min_amount"),
-              F.min_by(F.col("cum_amount") - F.col("amount"), order_key()).alias("_base_amount"),
-              F.max_by("is_flat", order_key()).alias("is_closed"),
-              F.max_by("running_sum", order_key()).alias("last_running_sum"),
+              F.min_by(F.col("cum_amount") - F.col("amount"), first).alias("_base_amount"),
+              F.max_by("is_flat", first).alias("is_closed"),
+              F.max_by("running_sum", first).alias("last_running_sum"),
               F.min("running_sum").alias("_min_rs"),
               F.max("running_sum").alias("_max_rs"),
               F.count(F.lit(1)).alias("fills"),
@@ -54,8 +59,8 @@ def block_stats(positioned: DataFrame) -> DataFrame:
               F.sum("fee_amount").alias("fees"),
               F.count_if(liquidated).alias("liquidations"),
               F.sum(F.when(liquidated, F.col("size"))).alias("liquidated_size")))
-    long_ = F.col("open_side") == F.lit("Buy")
-    short = F.col("open_side") == F.lit("Sell")
+    long_ = F.col("_open") == 1
+    short = F.col("_open") == 2
     return g.select(
         *BLOCK_KEYS, "start_date", "last_date", "is_closed", "last_running_sum", "fills",
         "sum_total", "notional", "fees", "liquidations", "liquidated_size",

@@ -15,10 +15,9 @@ partitioning, after the one shuffle the windows need anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.operators.dedup import one_per_key
 from marginbook.functions import money as M
 from marginbook.operators.cleaning import VALID_FILLS_CTE, valid_fill_rows
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
@@ -40,12 +39,16 @@ def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> Da
     and signed notional), ``running_sum``, ``is_flat``, ``block`` and
     ``row_in_pair`` (0-based index of the fill within its account and pair).
     """
-    rows = with_trade_columns(valid_fill_rows(fills))
-    bucketed, info = assign_buckets(rows, fills.select(*KEYS, "seq"), KEYS, "seq", rows_per_bucket)
-    # One hash exchange on (account, market, bucket); de-duplication and all
-    # windows below reuse it.
+    bucketed, info = assign_buckets(fills, fills.select(*KEYS, "seq"), KEYS, "seq", rows_per_bucket)
+    # One hash exchange on (account, market[, bucket]) carries the raw rows;
+    # copies are dropped, rows validated and ledger columns derived after it,
+    # in parallel, and every window below reuses its partitioning and sort.
     keys = partition_keys(KEYS, info)
-    part = one_per_key(bucketed.repartition(*keys), [*keys, "fill_id"])
+    w = Window.partitionBy(*keys).orderBy(*ORDER)
+    unique = (bucketed.repartition(*keys)
+              .select("*", F.lag("fill_id").over(w).alias("_prev_fill"))
+              .where(~F.col("_prev_fill").eqNullSafe(F.col("fill_id"))))
+    part = with_trade_columns(valid_fill_rows(unique, keep=(BUCKET, HOT)))
     first = running_sums(part, KEYS, ORDER,
                          {"cum_amount": F.col("amount"), "cum_total": F.col("total"),
                           "cum_n": F.lit(1).cast("bigint")}, info)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.operators.dedup import one_per_key
 from marginbook.functions import money as M
 from marginbook.functions.times import month_start, parse_iso, seconds_between
+from marginbook.operators.cleaning import unique_rows
 from marginbook.operators.scan import BUCKET, HOT, assign_buckets, partition_keys
 
 
@@ -211,7 +211,7 @@ def duplicate_landings(fills: DataFrame, transfers: DataFrame, funding: DataFram
 
 def shared_tx_hashes(transfers: DataFrame) -> DataFrame:
     """Transaction hashes carried by two or more distinct transfers."""
-    t = one_per_key(transfers, ["transfer_id"]).where(F.col("transaction_hash").isNotNull())
+    t = unique_rows(transfers, "transfer_id").where(F.col("transaction_hash").isNotNull())
     return (t.groupBy("transaction_hash")
             .agg(F.count(F.lit(1)).alias("transfers"),
                  F.count_distinct("account_id").alias("accounts"),
@@ -221,7 +221,7 @@ def shared_tx_hashes(transfers: DataFrame) -> DataFrame:
 
 def unconfirmed_transfers(transfers: DataFrame) -> DataFrame:
     """Per account and status other than CONFIRMED: count, debit total, oldest and newest."""
-    t = one_per_key(transfers, ["transfer_id"]).where(~F.col("status").eqNullSafe("CONFIRMED"))
+    t = unique_rows(transfers, "transfer_id").where(~F.col("status").eqNullSafe("CONFIRMED"))
     created = parse_iso("created_at")
     return (t.select("account_id", "status", "debit_amount", created.alias("created"))
             .groupBy("account_id", "status")
@@ -236,7 +236,7 @@ def withdrawal_fee_gap(transfers: DataFrame) -> DataFrame:
     def usdc_or_null(c: str) -> F.Column:
         return F.col(c).isNull() | (F.col(c) == M.USDC)
 
-    t = (one_per_key(transfers, ["transfer_id"])
+    t = (unique_rows(transfers, "transfer_id")
          .where(F.col("type").isin(*M.WITHDRAWAL_TYPES)
                 & F.col("debit_amount").isNotNull() & F.col("credit_amount").isNotNull()
                 & usdc_or_null("debit_asset") & usdc_or_null("credit_asset")))
@@ -345,7 +345,7 @@ def minute_volume(clean: DataFrame, lateness_minutes: int = 10) -> DataFrame:
 def large_withdrawals(transfers: DataFrame, threshold: str = "10000") -> DataFrame:
     """Batch form of the withdrawal alerts: USDC withdrawals of at least ``threshold``."""
     created = parse_iso("created_at")
-    t = one_per_key(transfers, ["transfer_id"])
+    t = unique_rows(transfers, "transfer_id")
     return (t.where(F.col("type").isin(*M.WITHDRAWAL_TYPES) & (F.col("debit_asset") == M.USDC)
                     & (F.col("debit_amount") >= F.lit(threshold).cast(M.MONEY)))
             .select("transfer_id", "account_id", created.alias("created"), "type", "debit_amount",
