@@ -254,3 +254,149 @@ def outstanding_loans_daily(stats: DataFrame, first_day: str = "2025-01-01",
     return (days.groupBy("account_id", "currency", "day")
             .agg(F.count(F.lit(1)).alias("loans"),
                  F.sum("amount").cast(M.MONEY).alias("amount")))
+
+
+# Reference SQL (DuckDB). Running sums within a block are taken with windows
+# partitioned by block here, unlike the Spark plan above, so the tests check
+# one formulation against the other.
+
+def _ctes() -> str:
+    from marginbook.operators.cleaning import VALID_FILLS_CTE
+    from marginbook.operators.positions import TRADE_LEDGER_CTE
+
+    return f"""WITH {VALID_FILLS_CTE}, {TRADE_LEDGER_CTE},
+tp AS (
+  SELECT t.*, v.created, v.size, v.type,
+    CAST(round_even(sum(t.amount) OVER (PARTITION BY t.account_id, t.pair ORDER BY t.seq, t.fill_id
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 8) AS DECIMAL(38,8)) AS running_sum
+  FROM trade_rows t JOIN valid_fills v USING (fill_id)
+), tb AS (
+  SELECT *, running_sum = 0 AS is_flat,
+    CAST(coalesce(sum(CASE WHEN running_sum = 0 THEN 1 ELSE 0 END) OVER (
+      PARTITION BY account_id, pair ORDER BY seq, fill_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS block
+  FROM tp
+), tw AS (
+  SELECT *,
+    sum(total) OVER wb AS blk_total, sum(amount) OVER wb AS blk_amount,
+    first_value(side) OVER wb AS open_side,
+    row_number() OVER (PARTITION BY account_id, pair, block ORDER BY seq DESC, fill_id DESC) AS rev
+  FROM tb
+  WINDOW wb AS (PARTITION BY account_id, pair, block ORDER BY seq, fill_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), summ AS (
+  SELECT account_id, pair, block, any_value(open_side) AS open_side,
+    arg_min(date, seq) AS start_date, arg_max(date, seq) AS last_date,
+    max(blk_total) AS max_total, min(blk_amount) AS min_amount,
+    bool_or(rev = 1 AND is_flat) AS is_closed,
+    bool_or(running_sum < 0) AS any_neg, bool_or(running_sum > 0) AS any_pos,
+    arg_max(running_sum, seq) AS last_rs, count(*) AS fills, sum(total) AS sum_total,
+    sum(fee_amount) AS fees, sum(abs(total)) AS notional,
+    count(*) FILTER (WHERE type = 'LIQUIDATED') AS liquidations,
+    sum(size) FILTER (WHERE type = 'LIQUIDATED') AS liquidated_size
+  FROM tw GROUP BY account_id, pair, block
+), long_s AS (
+  SELECT account_id, pair, block, start_date, last_date, 'USDC' AS currency,
+    CAST(max_total AS DECIMAL(38,18)) AS amount, is_closed, any_neg AS has_flip
+  FROM summ WHERE open_side = 'Buy'
+), short_s AS (
+  SELECT account_id, pair, block, start_date, last_date, left(pair, length(pair) - 5) AS currency,
+    CAST(abs(min_amount) AS DECIMAL(38,10)) AS amount, is_closed, any_pos AS has_flip
+  FROM summ WHERE open_side = 'Sell'
+), loans AS (
+  SELECT *, 'long' AS side FROM long_s
+  UNION ALL SELECT account_id, pair, block, start_date, last_date, currency,
+    CAST(amount AS DECIMAL(38,18)), is_closed, has_flip, 'short' FROM short_s
+), ev AS (
+  SELECT account_id, pair, block, start_date - INTERVAL 1 MINUTE AS date,
+    CAST(amount AS DECIMAL(38,18)) AS received_amount, currency AS received_currency,
+    CAST(NULL AS DECIMAL(38,18)) AS sent_amount, CAST(NULL AS VARCHAR) AS sent_currency,
+    'Margin Loan' AS label, side FROM loans
+  UNION ALL
+  SELECT account_id, pair, block, last_date + INTERVAL 1 MINUTE, NULL, NULL,
+    CAST(amount AS DECIMAL(38,18)), currency, 'Margin Repayment', side FROM loans
+)"""
+
+
+EVENT_SELECT = ("account_id, pair, block, date, received_amount, received_currency, sent_amount, "
+                "sent_currency, label")
+
+LONG_LOAN_SUMMARY_SQL = _ctes() + "\nSELECT * FROM long_s"
+SHORT_LOAN_SUMMARY_SQL = _ctes() + "\nSELECT * FROM short_s"
+LOAN_EVENTS_SQL = _ctes() + f"\nSELECT {EVENT_SELECT}, side FROM ev"
+USDC_LOANS_SQL = _ctes() + f"\nSELECT {EVENT_SELECT} FROM ev WHERE side = 'long'"
+CRYPTO_LOANS_SQL = _ctes() + f"\nSELECT {EVENT_SELECT} FROM ev WHERE side = 'short'"
+
+OPEN_POSITIONS_SQL = _ctes() + """
+SELECT account_id, pair, last_rs AS position, block, start_date AS opened, last_date,
+  CASE WHEN last_rs > 0 THEN 'long' ELSE 'short' END AS side
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id, pair ORDER BY block DESC) AS r FROM summ)
+WHERE r = 1 AND last_rs <> 0"""
+
+BLOCK_CASH_FLOW_SQL = _ctes() + """
+SELECT account_id, pair, block, fills, CAST(-sum_total AS DECIMAL(38,18)) AS net_cash,
+  CAST(coalesce(fees, 0) AS DECIMAL(38,18)) AS fees,
+  CAST(-sum_total + coalesce(fees, 0) AS DECIMAL(38,18)) AS net_after_fees, start_date, last_date
+FROM summ WHERE is_closed"""
+
+ACCOUNT_PAIR_SUMMARY_SQL = _ctes() + """
+SELECT account_id, pair, CAST(sum(fills) AS BIGINT) AS fills,
+  CAST(sum(notional) AS DECIMAL(38,18)) AS notional,
+  CAST(coalesce(sum(fees), 0) AS DECIMAL(38,18)) AS fees,
+  count(*) FILTER (WHERE open_side = 'Buy') AS long_blocks,
+  count(*) FILTER (WHERE open_side = 'Sell') AS short_blocks,
+  count(*) FILTER (WHERE NOT is_closed) AS open_blocks,
+  count(*) FILTER (WHERE (open_side = 'Buy' AND any_neg) OR (open_side = 'Sell' AND any_pos)) AS flip_blocks,
+  CAST(coalesce(sum(max_total) FILTER (WHERE open_side = 'Buy'), 0) AS DECIMAL(38,18)) AS usdc_borrowed
+FROM summ GROUP BY account_id, pair"""
+
+ACCOUNT_PAIRS_SQL = _ctes() + """
+SELECT account_id, pair, CAST(sum(fills) AS BIGINT) AS fills, arg_min(start_date, block) AS first_date,
+  arg_max(last_date, block) AS last_date, count(*) AS blocks
+FROM summ GROUP BY account_id, pair"""
+
+BLOCK_DURATION_STATS_SQL = _ctes() + """
+, d AS (SELECT account_id, pair, CAST(floor(epoch_us(last_date - start_date) / 60000000) AS BIGINT) AS m
+        FROM loans WHERE is_closed)
+SELECT account_id, pair, count(*) AS blocks, min(m) AS min_minutes, max(m) AS max_minutes,
+  avg(CAST(m AS DOUBLE)) AS avg_minutes, count(*) FILTER (WHERE m = 0) AS same_minute
+FROM d GROUP BY account_id, pair"""
+
+LIQUIDATION_BLOCKS_SQL = _ctes() + """
+SELECT s.account_id, s.pair, s.block, s.liquidations,
+  CAST(s.liquidated_size AS DECIMAL(30,10)) AS liquidated_size, l.side,
+  l.amount AS loan_amount, l.currency AS loan_currency, s.is_closed
+FROM summ s LEFT JOIN loans l USING (account_id, pair, block) WHERE s.liquidations > 0"""
+
+LOAN_OVERLAPS_SQL = _ctes() + """
+, lb AS (SELECT account_id, pair, block, start_date - INTERVAL 1 MINUTE AS loan_date,
+           last_date + INTERVAL 1 MINUTE AS repay_date,
+           lag(block) OVER (PARTITION BY account_id, pair ORDER BY block) AS prev_block,
+           lag(last_date + INTERVAL 1 MINUTE) OVER (PARTITION BY account_id, pair ORDER BY block) AS prev_repayment_date
+         FROM loans)
+SELECT account_id, pair, block, prev_block, loan_date, prev_repayment_date,
+  CAST(floor(epoch_us(prev_repayment_date - loan_date) / 60000000) AS BIGINT) AS overlap_minutes
+FROM lb WHERE block > 0 AND prev_block IS NOT NULL AND loan_date < prev_repayment_date"""
+
+LOAN_MONTHLY_TOTALS_SQL = _ctes() + """
+SELECT account_id, coalesce(received_currency, sent_currency) AS currency,
+  CAST(date_trunc('month', date) AS DATE) AS month,
+  count(*) FILTER (WHERE label = 'Margin Loan') AS loans,
+  CAST(coalesce(sum(received_amount) FILTER (WHERE label = 'Margin Loan'), 0) AS DECIMAL(38,18)) AS borrowed,
+  count(*) FILTER (WHERE label = 'Margin Repayment') AS repayments,
+  CAST(coalesce(sum(sent_amount) FILTER (WHERE label = 'Margin Repayment'), 0) AS DECIMAL(38,18)) AS repaid
+FROM ev GROUP BY ALL"""
+
+OUTSTANDING_LOANS_DAILY_SQL = _ctes() + """
+, days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d))
+SELECT l.account_id, l.currency, days.day, count(*) AS loans, CAST(sum(l.amount) AS DECIMAL(38,18)) AS amount
+FROM loans l JOIN days
+  ON l.start_date - INTERVAL 1 MINUTE <= CAST(days.day + INTERVAL 1 DAY AS TIMESTAMP)
+ AND CAST(days.day + INTERVAL 1 DAY AS TIMESTAMP) < l.last_date + INTERVAL 1 MINUTE
+GROUP BY ALL"""
+
+POSITIONS_AS_OF_SQL = _ctes() + """
+SELECT account_id, pair, arg_max(running_sum, seq) AS position, arg_max(block, seq) AS block,
+  arg_max(fill_id, seq) AS last_fill_id
+FROM tb WHERE created < TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY account_id, pair HAVING arg_max(running_sum, seq) <> 0"""

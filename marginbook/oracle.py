@@ -6,7 +6,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from marginbook.operators import cleaning, ledgers, positions
+from marginbook.operators import cleaning, ledgers, loans, positions
 
 
 def oracle_queries() -> dict[str, str]:
@@ -21,4 +21,19 @@ def oracle_queries() -> dict[str, str]:
         "trade_ledger": positions.TRADE_LEDGER_SQL,
         "running_position": positions.RUNNING_POSITION_SQL,
         "position_blocks": positions.POSITION_BLOCKS_SQL,
+        "long_loan_summary": loans.LONG_LOAN_SUMMARY_SQL,
+        "short_loan_summary": loans.SHORT_LOAN_SUMMARY_SQL,
+        "loan_events": loans.LOAN_EVENTS_SQL,
+        "usdc_loans": loans.USDC_LOANS_SQL,
+        "crypto_loans": loans.CRYPTO_LOANS_SQL,
+        "open_positions": loans.OPEN_POSITIONS_SQL,
+        "block_cash_flow": loans.BLOCK_CASH_FLOW_SQL,
+        "account_pair_summary": loans.ACCOUNT_PAIR_SUMMARY_SQL,
+        "account_pairs": loans.ACCOUNT_PAIRS_SQL,
+        "block_duration_stats": loans.BLOCK_DURATION_STATS_SQL,
+        "liquidation_blocks": loans.LIQUIDATION_BLOCKS_SQL,
+        "loan_overlaps": loans.LOAN_OVERLAPS_SQL,
+        "loan_monthly_totals": loans.LOAN_MONTHLY_TOTALS_SQL,
+        "outstanding_loans_daily": loans.OUTSTANDING_LOANS_DAILY_SQL,
+        "positions_as_of": loans.POSITIONS_AS_OF_SQL,
     }
