@@ -351,3 +351,155 @@ def large_withdrawals(transfers: DataFrame, threshold: str = "10000") -> DataFra
             .select("transfer_id", "account_id", created.alias("created"), "type", "debit_amount",
                     M.blank_to_null("to_address").alias("to_address"),
                     seconds_between(created, F.col("ingested_at")).alias("delay")))
+
+
+# Reference SQL (DuckDB) for the reports, used by the tests.
+
+def _fill_ctes() -> str:
+    from marginbook.operators.cleaning import VALID_FILLS_CTE
+    from marginbook.operators.positions import TRADE_LEDGER_CTE
+
+    return f"WITH {VALID_FILLS_CTE}, {TRADE_LEDGER_CTE}"
+
+
+_UTC = "(try_cast({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
+_TRANSFERS = "(SELECT DISTINCT * FROM transfers)"
+_PARSED = f"""(SELECT account_id, market, {_UTC.format(c='effective_at')} AS effective,
+  CAST({_UTC.format(c='effective_at')} AS DATE) AS day,
+  try_cast(payment AS DECIMAL(38,18)) AS pv, rate FROM funding_payments)"""
+
+MONTHLY_FEES_SQL = _fill_ctes() + """
+SELECT account_id, CAST(date_trunc('month', created) AS DATE) AS month, liquidity, count(*) AS fills,
+  CAST(coalesce(sum(fee) FILTER (WHERE fee > 0), 0) AS DECIMAL(38,18)) AS charged,
+  CAST(coalesce(sum(-fee) FILTER (WHERE fee < 0), 0) AS DECIMAL(38,18)) AS rebated,
+  count(*) FILTER (WHERE fee IS NULL) AS null_fees
+FROM valid_fills GROUP BY ALL"""
+
+FUNDING_BY_MARKET_MONTH_SQL = f"""
+SELECT account_id, market, CAST(date_trunc('month', effective) AS DATE) AS month, count(pv) AS payments,
+  CAST(coalesce(sum(pv), 0) AS DECIMAL(38,18)) AS net,
+  CAST(coalesce(sum(pv) FILTER (WHERE pv < 0), 0) AS DECIMAL(38,18)) AS paid,
+  CAST(coalesce(sum(pv) FILTER (WHERE pv > 0), 0) AS DECIMAL(38,18)) AS received,
+  count(*) FILTER (WHERE pv IS NULL) AS bad
+FROM {_PARSED} WHERE effective IS NOT NULL GROUP BY ALL"""
+
+MARKET_FUNDING_RATES_SQL = f"""
+SELECT market, day, count(*) AS rows, min(rate) AS min_rate, max(rate) AS max_rate,
+  avg(CAST(rate AS DOUBLE)) AS mean_rate, CAST(coalesce(sum(pv), 0) AS DECIMAL(38,18)) AS net_payment
+FROM {_PARSED} WHERE effective IS NOT NULL GROUP BY ALL"""
+
+MARKET_DAILY_VOLUME_SQL = _fill_ctes() + """
+SELECT market, CAST(created AS DATE) AS day, count(*) AS fills, count(DISTINCT account_id) AS traders,
+  CAST(sum(size) AS DECIMAL(30,10)) AS volume, CAST(sum(size * price) AS DECIMAL(38,18)) AS notional,
+  count(*) FILTER (WHERE side = 'Buy') AS buy_fills,
+  count(*) FILTER (WHERE type = 'LIQUIDATED') AS liquidations
+FROM valid_fills GROUP BY ALL"""
+
+TOP_ACCOUNTS_BY_NOTIONAL_SQL = _fill_ctes() + """
+, per AS (SELECT CAST(date_trunc('month', created) AS DATE) AS month, account_id,
+            CAST(sum(size * price) AS DECIMAL(38,18)) AS notional, count(*) AS fills
+          FROM valid_fills GROUP BY ALL)
+SELECT month, CAST(rank AS INTEGER) AS rank, account_id, notional, fills FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY notional DESC, account_id) AS rank FROM per)
+WHERE rank <= 10"""
+
+APPROX_DAILY_TRADERS_SQL = _fill_ctes() + """
+SELECT market, CAST(created AS DATE) AS day, CAST(count(DISTINCT account_id) AS DOUBLE) AS traders
+FROM valid_fills GROUP BY ALL"""
+
+MINUTE_VOLUME_SQL = _fill_ctes() + """
+SELECT market, date_trunc('minute', created) AS minute, count(*) AS fills,
+  CAST(sum(size) AS DECIMAL(30,10)) AS size_sum, CAST(sum(size * price) AS DECIMAL(38,18)) AS notional
+FROM valid_fills WHERE epoch_us(ingested_at) - epoch_us(created) <= 600000000 GROUP BY ALL"""
+
+DEPOSIT_SWAP_SUMMARY_SQL = f"""
+SELECT account_id, debit_asset AS sent_currency, count(*) AS swaps,
+  CAST(sum(debit_amount) AS DECIMAL(38,18)) AS sent, CAST(sum(credit_amount) AS DECIMAL(38,18)) AS received,
+  min({_UTC.format(c='created_at')}) AS first, max({_UTC.format(c='created_at')}) AS last
+FROM {_TRANSFERS} WHERE debit_asset IS DISTINCT FROM 'USDC' GROUP BY ALL"""
+
+UNCONFIRMED_TRANSFERS_SQL = f"""
+SELECT account_id, status, count(*) AS transfers, CAST(sum(debit_amount) AS DECIMAL(38,18)) AS debit_total,
+  min({_UTC.format(c='created_at')}) AS oldest, max({_UTC.format(c='created_at')}) AS newest
+FROM {_TRANSFERS} WHERE status IS DISTINCT FROM 'CONFIRMED' GROUP BY ALL"""
+
+WITHDRAWAL_FEE_GAP_SQL = f"""
+SELECT account_id, CAST(date_trunc('month', {_UTC.format(c='created_at')}) AS DATE) AS month,
+  count(*) AS withdrawals, CAST(sum(debit_amount - credit_amount) AS DECIMAL(38,18)) AS gap
+FROM {_TRANSFERS}
+WHERE type IN ('FAST_WITHDRAWAL', 'WITHDRAWAL') AND debit_amount IS NOT NULL AND credit_amount IS NOT NULL
+  AND coalesce(debit_asset, 'USDC') = 'USDC' AND coalesce(credit_asset, 'USDC') = 'USDC'
+GROUP BY ALL"""
+
+SHARED_TX_HASHES_SQL = f"""
+SELECT transaction_hash, count(*) AS transfers, count(DISTINCT account_id) AS accounts,
+  CAST(sum(debit_amount) AS DECIMAL(38,18)) AS total_debit
+FROM {_TRANSFERS} WHERE transaction_hash IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+LARGE_WITHDRAWALS_SQL = f"""
+SELECT transfer_id, account_id, {_UTC.format(c='created_at')} AS created, type, debit_amount,
+  nullif(to_address, '') AS to_address,
+  CAST(floor((epoch_us(ingested_at) - epoch_us({_UTC.format(c='created_at')})) / 1000000) AS BIGINT) AS delay
+FROM {_TRANSFERS}
+WHERE type IN ('FAST_WITHDRAWAL', 'WITHDRAWAL') AND debit_asset = 'USDC' AND debit_amount >= 10000"""
+
+DUPLICATE_LANDINGS_SQL = """
+WITH f AS (SELECT account_id, fill_id, count(*) AS n FROM fills GROUP BY ALL),
+t AS (SELECT account_id, transfer_id, count(*) AS n FROM transfers GROUP BY ALL),
+p AS (SELECT account_id, market, effective_at, payment, rate, position_size, price, count(*) AS n
+       FROM funding_payments GROUP BY ALL),
+u AS (
+  SELECT 'fills' AS source, account_id, sum(n) AS rows, sum(n) - count(*) AS copies,
+         count(*) FILTER (WHERE n > 1) AS ids FROM f GROUP BY account_id
+  UNION ALL SELECT 'transfers', account_id, sum(n), sum(n) - count(*), count(*) FILTER (WHERE n > 1)
+    FROM t GROUP BY account_id
+  UNION ALL SELECT 'funding_payments', account_id, sum(n), sum(n) - count(*), count(*) FILTER (WHERE n > 1)
+    FROM p GROUP BY account_id)
+SELECT source, account_id, CAST(rows AS BIGINT) AS rows, CAST(copies AS BIGINT) AS copies, ids
+FROM u WHERE copies > 0"""
+
+SEQ_TIME_DISORDER_SQL = _fill_ctes() + """
+, o AS (SELECT fill_id, account_id, seq, created,
+          lag(fill_id) OVER w AS prev_fill_id, lag(created) OVER w AS prev_created
+        FROM valid_fills WINDOW w AS (PARTITION BY account_id ORDER BY seq, fill_id))
+SELECT * FROM o WHERE created < prev_created"""
+
+LATE_FILLS_REPORT_SQL = _fill_ctes() + """
+, late AS (SELECT * FROM valid_fills WHERE epoch_us(ingested_at) - epoch_us(created) > 3600000000)
+SELECT l.fill_id, l.account_id, l.market, l.created, l.ingested_at,
+  CAST(floor((epoch_us(l.ingested_at) - epoch_us(l.created)) / 1000000) AS BIGINT) AS lag_seconds,
+  (SELECT count(*) FROM valid_fills o WHERE o.account_id = l.account_id AND o.market = l.market
+     AND o.seq > l.seq AND o.ingested_at < l.ingested_at) AS later_fills
+FROM late l"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH refs AS (
+  SELECT 'fills' AS source, 'account_id' AS "column", CAST(account_id AS VARCHAR) AS value FROM fills
+    WHERE account_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'transfers', 'account_id', CAST(account_id AS VARCHAR) FROM transfers
+    WHERE account_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'funding_payments', 'account_id', CAST(account_id AS VARCHAR) FROM funding_payments
+    WHERE account_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'export_files', 'account_id', CAST(account_id AS VARCHAR) FROM export_files
+    WHERE account_id NOT IN (SELECT account_id FROM accounts)
+  UNION ALL SELECT 'fills', 'market', market FROM fills
+    WHERE market IS NOT NULL AND market NOT IN (SELECT market FROM markets)
+  UNION ALL SELECT 'funding_payments', 'market', market FROM funding_payments
+    WHERE market IS NOT NULL AND market NOT IN (SELECT market FROM markets))
+SELECT source, "column", value, count(*) AS rows FROM refs GROUP BY ALL"""
+
+ACCOUNT_ACTIVITY_SPAN_SQL = _fill_ctes() + f"""
+, acts AS (
+  SELECT account_id, created AS t, 0 AS k FROM valid_fills
+  UNION ALL SELECT account_id, {_UTC.format(c='created_at')}, 1 FROM {_TRANSFERS}
+  UNION ALL SELECT account_id, effective, 2 FROM {_PARSED} WHERE effective IS NOT NULL)
+SELECT a.account_id, min(t) AS first_activity, max(t) AS last_activity,
+  count(DISTINCT CAST(t AS DATE)) AS active_days,
+  count(*) FILTER (WHERE k = 0) AS fills, count(*) FILTER (WHERE k = 1) AS transfers,
+  count(*) FILTER (WHERE k = 2) AS funding_rows
+FROM accounts a LEFT JOIN acts USING (account_id) GROUP BY a.account_id"""
+
+APPROX_TOP_PAIRS_SQL = _fill_ctes() + """
+, w AS (SELECT pair, sum(abs(total)) AS w FROM trade_rows GROUP BY pair)
+SELECT pair, CAST(w AS DOUBLE) AS weight, CAST(w AS DOUBLE) / CAST(sum(w) OVER () AS DOUBLE) AS share
+FROM w ORDER BY w DESC, pair LIMIT 10"""

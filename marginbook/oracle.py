@@ -6,7 +6,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from marginbook.operators import cleaning, ledgers, loans, positions
+from marginbook.operators import cleaning, ledgers, loans, positions, reports
 
 
 def oracle_queries() -> dict[str, str]:
@@ -36,4 +36,22 @@ def oracle_queries() -> dict[str, str]:
         "loan_monthly_totals": loans.LOAN_MONTHLY_TOTALS_SQL,
         "outstanding_loans_daily": loans.OUTSTANDING_LOANS_DAILY_SQL,
         "positions_as_of": loans.POSITIONS_AS_OF_SQL,
+        "monthly_fees": reports.MONTHLY_FEES_SQL,
+        "funding_by_market_month": reports.FUNDING_BY_MARKET_MONTH_SQL,
+        "market_funding_rates": reports.MARKET_FUNDING_RATES_SQL,
+        "market_daily_volume": reports.MARKET_DAILY_VOLUME_SQL,
+        "top_accounts_by_notional": reports.TOP_ACCOUNTS_BY_NOTIONAL_SQL,
+        "approx_daily_traders": reports.APPROX_DAILY_TRADERS_SQL,
+        "minute_volume": reports.MINUTE_VOLUME_SQL,
+        "deposit_swap_summary": reports.DEPOSIT_SWAP_SUMMARY_SQL,
+        "unconfirmed_transfers": reports.UNCONFIRMED_TRANSFERS_SQL,
+        "withdrawal_fee_gap": reports.WITHDRAWAL_FEE_GAP_SQL,
+        "shared_tx_hashes": reports.SHARED_TX_HASHES_SQL,
+        "large_withdrawals": reports.LARGE_WITHDRAWALS_SQL,
+        "duplicate_landings": reports.DUPLICATE_LANDINGS_SQL,
+        "seq_time_disorder": reports.SEQ_TIME_DISORDER_SQL,
+        "late_fills_report": reports.LATE_FILLS_REPORT_SQL,
+        "orphan_references": reports.ORPHAN_REFERENCES_SQL,
+        "account_activity_span": reports.ACCOUNT_ACTIVITY_SPAN_SQL,
+        "approx_top_pairs": reports.APPROX_TOP_PAIRS_SQL,
     }
