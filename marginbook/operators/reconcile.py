@@ -50,3 +50,25 @@ def funding_without_position(parsed: DataFrame, positioned: DataFrame) -> DataFr
     return (flat.groupBy("account_id", "market")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("payment_value"), M.zero()).cast(M.MONEY).alias("payment_total")))
+
+
+# Reference SQL (DuckDB): each funding row looks up the highest-seq fill created
+# at or before it with a plain join, instead of the running maximum above.
+
+def _ctes() -> str:
+    from marginbook.operators.loans import _ctes as loan_ctes
+
+    return loan_ctes()
+
+
+FUNDING_WITHOUT_POSITION_SQL = _ctes() + """,
+f AS (SELECT row_number() OVER () AS rid, account_id, market,
+        try_cast(effective_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS e,
+        try_cast(payment AS DECIMAL(38,18)) AS pv
+      FROM funding_payments),
+pos AS (SELECT f.rid, any_value(f.account_id) AS account_id, any_value(f.market) AS market,
+          any_value(f.pv) AS pv, arg_max(t.running_sum, t.seq) AS rs
+        FROM f LEFT JOIN tb t ON t.account_id = f.account_id AND t.pair = f.market || 'C' AND t.created <= f.e
+        WHERE f.e IS NOT NULL GROUP BY f.rid)
+SELECT account_id, market, count(*) AS rows, CAST(coalesce(sum(pv), 0) AS DECIMAL(38,18)) AS payment_total
+FROM pos WHERE coalesce(rs, 0) = 0 GROUP BY ALL"""

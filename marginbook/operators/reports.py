@@ -503,3 +503,49 @@ APPROX_TOP_PAIRS_SQL = _fill_ctes() + """
 , w AS (SELECT pair, sum(abs(total)) AS w FROM trade_rows GROUP BY pair)
 SELECT pair, CAST(w AS DOUBLE) AS weight, CAST(w AS DOUBLE) / CAST(sum(w) OVER () AS DOUBLE) AS share
 FROM w ORDER BY w DESC, pair LIMIT 10"""
+
+_LEDGER_UNION = """
+, tl AS (SELECT DISTINCT transfer_id, account_id,
+           date_trunc('minute', try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS date, debit_asset,
+           CASE WHEN type = 'FAST_WITHDRAWAL' THEN -debit_amount ELSE debit_amount END AS amount
+         FROM transfers),
+fd AS (SELECT account_id, CAST(try_cast(effective_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day,
+         CAST(round_even(coalesce(sum(try_cast(payment AS DECIMAL(38,18))), 0), 10) AS DECIMAL(38,18)) AS amount
+       FROM funding_payments GROUP BY ALL HAVING day IS NOT NULL)"""
+
+DAILY_CASH_FLOW_SQL = _fill_ctes() + _LEDGER_UNION + """,
+u AS (
+  SELECT account_id, CAST(date AS DATE) AS day, amount AS tr, NULL AS fu, NULL AS td, NULL AS fe
+    FROM tl WHERE debit_asset = 'USDC'
+  UNION ALL SELECT account_id, day, NULL, amount, NULL, NULL FROM fd
+  UNION ALL SELECT account_id, CAST(date AS DATE), NULL, NULL, -total, fee_amount FROM trade_rows)
+SELECT account_id, day,
+  CAST(coalesce(sum(tr), 0) AS DECIMAL(38,18)) AS transfers, CAST(coalesce(sum(fu), 0) AS DECIMAL(38,18)) AS funding,
+  CAST(coalesce(sum(td), 0) AS DECIMAL(38,18)) AS trading, CAST(coalesce(sum(fe), 0) AS DECIMAL(38,18)) AS fees,
+  CAST(coalesce(sum(tr), 0) + coalesce(sum(fu), 0) + coalesce(sum(td), 0) + coalesce(sum(fe), 0)
+       AS DECIMAL(38,18)) AS net
+FROM u GROUP BY ALL"""
+
+
+def _yearly_sql() -> str:
+    from marginbook.operators.loans import _ctes as loan_ctes
+
+    return loan_ctes() + _LEDGER_UNION + """,
+u AS (
+  SELECT account_id, year(date) AS year, CASE WHEN debit_asset = 'USDC' AND amount > 0 THEN amount END AS dep,
+    CASE WHEN debit_asset = 'USDC' AND amount < 0 THEN amount END AS wd, NULL AS fu, NULL AS td, NULL AS fe,
+    0 AS ul, 0 AS cl FROM tl
+  UNION ALL SELECT account_id, year(day), NULL, NULL, amount, NULL, NULL, 0, 0 FROM fd
+  UNION ALL SELECT account_id, year(date), NULL, NULL, NULL, -total, fee_amount, 0, 0 FROM trade_rows
+  UNION ALL SELECT account_id, year(date), NULL, NULL, NULL, NULL, NULL,
+    CASE WHEN side = 'long' AND label = 'Margin Loan' THEN 1 ELSE 0 END,
+    CASE WHEN side = 'short' AND label = 'Margin Loan' THEN 1 ELSE 0 END FROM ev)
+SELECT account_id, CAST(year AS INTEGER) AS year,
+  CAST(coalesce(sum(dep), 0) AS DECIMAL(38,18)) AS deposits, CAST(coalesce(sum(wd), 0) AS DECIMAL(38,18)) AS withdrawals,
+  CAST(coalesce(sum(fu), 0) AS DECIMAL(38,18)) AS funding, CAST(coalesce(sum(td), 0) AS DECIMAL(38,18)) AS trading,
+  CAST(coalesce(sum(fe), 0) AS DECIMAL(38,18)) AS fees, CAST(sum(ul) AS BIGINT) AS usdc_loans,
+  CAST(sum(cl) AS BIGINT) AS crypto_loans
+FROM u GROUP BY ALL"""
+
+
+YEARLY_STATEMENT_SQL = _yearly_sql()

@@ -6,7 +6,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from marginbook.operators import cleaning, ledgers, loans, positions, reports
+from marginbook.operators import cleaning, ledgers, loans, positions, reconcile, reports, slicing
 
 
 def oracle_queries() -> dict[str, str]:
@@ -54,4 +54,10 @@ def oracle_queries() -> dict[str, str]:
         "orphan_references": reports.ORPHAN_REFERENCES_SQL,
         "account_activity_span": reports.ACCOUNT_ACTIVITY_SPAN_SQL,
         "approx_top_pairs": reports.APPROX_TOP_PAIRS_SQL,
+        "daily_cash_flow": reports.DAILY_CASH_FLOW_SQL,
+        "yearly_statement": reports.YEARLY_STATEMENT_SQL,
+        "position_audit": slicing.POSITION_AUDIT_SQL,
+        "block_slice": slicing.BLOCK_SLICE_SQL,
+        "date_slice": slicing.DATE_SLICE_SQL,
+        "funding_without_position": reconcile.FUNDING_WITHOUT_POSITION_SQL,
     }
