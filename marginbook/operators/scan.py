@@ -28,6 +28,13 @@ DEFAULT_BROADCAST_ROWS = 500_000
 BUCKET = "bucket"
 HOT = "_hot"
 
+# Bucket statistics per input plan. They only balance the work: buckets stay
+# ordered along the order column even when the data changed since they were
+# taken (values outside the recorded range fall into the first or last
+# bucket), so a stale entry can cost balance but never correctness. Hot keys
+# are kept only up to the broadcast limit.
+_STATS_CACHE: dict = {}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -71,7 +78,7 @@ def assign_buckets(df: DataFrame, stats_source: DataFrame, keys: list[str], orde
     the same rows (copies and invalid rows may be included: the statistics
     only size the buckets). Bucket numbers never decrease along ``order_col``
     within a key, which is all correctness needs; balance comes from the
-    order column's spread.
+    order column's spread. The statistics are taken once per input plan.
     """
     rows_per_bucket = rows_per_bucket or _conf_int(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     limit = broadcast_max_rows or _conf_int(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
@@ -82,13 +89,22 @@ def assign_buckets(df: DataFrame, stats_source: DataFrame, keys: list[str], orde
              .where(F.col("_n") > F.lit(rows_per_bucket))
              .select(*keys, "_lo", "_hi",
                      F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("bigint").alias("_k")))
-    summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_k").alias("buckets")).first()
-    info = Buckets(int(summary["keys"] or 0), int(summary["buckets"] or 0), limit)
+    cache_key = (stats_source.semanticHash(), tuple(keys), order_col, rows_per_bucket, limit)
+    cached = _STATS_CACHE.get(cache_key)
+    if cached is None:
+        summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_k").alias("buckets")).first()
+        info = Buckets(int(summary["keys"] or 0), int(summary["buckets"] or 0), limit)
+        hot_rows = stats.collect() if info.any_hot and info.small(info.hot_keys) else None
+        cached = (info, hot_rows, stats.schema)
+        _STATS_CACHE[cache_key] = cached
+    info, hot_rows, schema = cached
     if not info.any_hot:
         return df.select("*", F.lit(0).cast("bigint").alias(BUCKET), F.lit(False).alias(HOT)), info
+    if hot_rows is not None:
+        stats = df.sparkSession.createDataFrame(hot_rows, schema)
     width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0)) / F.col("_k")
-    bucket = F.least(F.floor((F.col(order_col).cast("double") - F.col("_lo").cast("double")) / width),
-                     F.col("_k") - 1).cast("bigint")
+    raw = F.floor((F.col(order_col).cast("double") - F.col("_lo").cast("double")) / width)
+    bucket = F.least(F.greatest(raw, F.lit(0)), F.col("_k") - 1).cast("bigint")
     joined = _join_small(df, stats, keys, info.hot_keys, limit)
     return (joined.select(*df.columns,
                           F.coalesce(bucket, F.lit(0).cast("bigint")).alias(BUCKET),
