@@ -350,3 +350,15 @@ def minute_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def large_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.large_withdrawals(T.transfers(ensure_utc(spark), folder))
+
+
+def run_export_from_csv(spark: SparkSession, trades_csv: str, transfers_csv: str, funding_csv: str,
+                        account_id: int, out_dir: str) -> str:
+    """The whole export for one account's exchange CSV files (the exchange's own format)."""
+    from marginbook.sources import exchange_csv
+
+    spark = ensure_utc(spark)
+    export.export_all(spark, exchange_csv.read_trades(spark, trades_csv, account_id),
+                      exchange_csv.read_transfers(spark, transfers_csv, account_id),
+                      exchange_csv.read_funding(spark, funding_csv, account_id), out_dir)
+    return out_dir
