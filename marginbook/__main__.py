@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("folder")
     p.add_argument("start")
     p.add_argument("end")
+    p.add_argument("--flat", action="store_true", help="a flat folder of ledger CSV files")
     p = sub.add_parser("show", help="print the first rows of a named job")
     p.add_argument("job", choices=NAMED_JOBS)
     p.add_argument("tables")
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_export_from_csv(spark, args.trades, args.transfers, args.funding, args.account_id, args.out)
         export.written_files(spark, args.out).orderBy("ledger", "account_id", "pair").show(50, False)
     elif args.command == "slice":
-        out = export.folder_slice(spark, args.folder, args.start, args.end)
+        slicer = export.slice_csv_folder if args.flat else export.folder_slice
+        out = slicer(spark, args.folder, args.start, args.end)
         print(out)
     elif args.command == "show":
         getattr(jobs, args.job)(spark, args.tables).show(args.rows, False)
