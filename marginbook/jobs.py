@@ -229,7 +229,12 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_fills_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.late_fills_report(_clean(spark, folder))
+    from pyspark.sql import functions as F
+
+    raw = T.fills(ensure_utc(spark), folder)
+    # Rows per (account, market) in the raw table bound the fills per key.
+    bound = raw.groupBy("account_id", "market").count().agg(F.max("count")).first()[0] or 1
+    return reports.late_fills_report(_positioned(spark, folder), max_key_rows=bound)
 
 
 def seq_time_disorder(spark: SparkSession, folder: str) -> DataFrame:

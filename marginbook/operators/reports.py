@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginbook.functions import money as M
 from marginbook.functions.times import month_start, parse_iso, seconds_between
 from marginbook.operators.cleaning import unique_rows
-from marginbook.operators.scan import BUCKET, HOT, assign_buckets, partition_keys
+from marginbook.operators.scan import BUCKET, HOT, assign_buckets, partition_keys, running_sums
 
 
 def _zero_sum(c) -> F.Column:
@@ -275,24 +275,66 @@ def orphan_references(fills: DataFrame, transfers: DataFrame, funding: DataFrame
     return out
 
 
-def late_fills_report(clean: DataFrame, min_lag_seconds: int = 3600) -> DataFrame:
+def late_fills_report(positioned: DataFrame, min_lag_seconds: int = 3600,
+                      max_key_rows: int | None = None) -> DataFrame:
     """Valid fills that landed more than an hour after trading, and how many later fills beat them.
 
-    ``later_fills`` counts valid fills of the same account and market with a
-    higher seq that landed before the late fill.
+    ``later_fills`` of a late fill f counts the valid fills g of the same
+    account and market with seq(g) > seq(f) that landed before f: a 2-D
+    dominance count. With r the fill's index in seq order (from the
+    positions), it is
+
+        #{g : landed(g) < landed(f)}  -  #{g : r(g) <= r(f), landed(g) < landed(f)}
+
+    The second term splits the seq prefix [0, r(f) + 1) into aligned blocks
+    of a radix-16 tree: at most 15 blocks on each of log16(n) levels, one per
+    unit of each digit of r(f) + 1. Every fill is listed once per level (in
+    the block holding it), each late fill once per block of its prefix, and
+    one running count of fills in landing order per (account, market, level,
+    block) answers all late fills at once: O(n log n) rows instead of
+    late x all pairs. The running counts use the bucketed scan, so a huge
+    block does not sit in one task. ``max_key_rows`` (any upper bound on the
+    fills of one account and market) sets the number of levels; without it
+    the positions are scanned once more to find it.
     """
-    lag = seconds_between("created", "ingested_at")
-    late_cond = (F.unix_micros("ingested_at") - F.unix_micros("created")) > F.lit(min_lag_seconds * 1_000_000)
-    late = clean.where(late_cond).select(
-        "fill_id", "account_id", "market", "created", "ingested_at", "seq", lag.alias("lag_seconds"))
-    others = clean.select("account_id", "market", F.col("seq").alias("o_seq"),
-                          F.col("ingested_at").alias("o_ing"))
-    cand = (late.select("fill_id", "account_id", "market", "seq", "ingested_at")
-            .join(others, ["account_id", "market"])
-            .where((F.col("o_seq") > F.col("seq")) & (F.col("o_ing") < F.col("ingested_at")))
-            .groupBy("fill_id").agg(F.count(F.lit(1)).alias("later_fills")))
-    return (late.join(cand, "fill_id", "left")
-            .select("fill_id", "account_id", "market", "created", "ingested_at", "lag_seconds",
+    keys = ["account_id", "market"]
+    base = positioned.select("fill_id", "account_id", "market", "created", "ingested_at", "seq",
+                             F.col("row_in_pair").alias("r"))
+    lag_us = F.unix_micros("ingested_at") - F.unix_micros("created")
+    late = base.where(lag_us > F.lit(min_lag_seconds * 1_000_000))
+    if max_key_rows is None:
+        max_key_rows = int((base.agg(F.max("r")).first()[0] or 0) + 1)
+    bits = 4
+    levels = max(1, -(-int(max_key_rows).bit_length() // bits))
+    null_id = F.lit(None).cast("bigint")
+    # kind 0 = a late fill asking, 1 = a fill counted; asks sort first on equal
+    # landing times, so only fills landed strictly earlier are counted.
+    everyone = base.select(*keys, F.lit(-1).alias("lvl"), F.lit(0).cast("bigint").alias("node"),
+                           F.col("ingested_at").alias("t"), F.lit(1).alias("kind"), null_id.alias("qid"))
+    blocks = (base.select(*keys, "r", F.col("ingested_at").alias("t"),
+                          F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("lvl"))
+              .select(*keys, "lvl", F.expr(f"shiftright(r, {bits} * lvl)").alias("node"), "t",
+                      F.lit(1).alias("kind"), null_id.alias("qid")))
+    asks_all = late.select(*keys, F.lit(-1).alias("lvl"), F.lit(0).cast("bigint").alias("node"),
+                           F.col("ingested_at").alias("t"), F.lit(0).alias("kind"), F.col("fill_id").alias("qid"))
+    prefix_blocks = F.expr(
+        f"flatten(transform(sequence(0, {levels - 1}), l -> transform("
+        f"filter(sequence(0, {(1 << bits) - 1}), j -> j < (shiftright(r + 1, {bits} * l) & {(1 << bits) - 1})),"
+        f" j -> named_struct('lvl', l, 'node', shiftleft(shiftright(r + 1, {bits} * (l + 1)), {bits}) + j))))")
+    asks_prefix = (late.select(*keys, "fill_id", "ingested_at", F.explode(prefix_blocks).alias("b"))
+                   .select(*keys, F.col("b.lvl").alias("lvl"), F.col("b.node").cast("bigint").alias("node"),
+                           F.col("ingested_at").alias("t"), F.lit(0).alias("kind"),
+                           F.col("fill_id").alias("qid")))
+    rows = everyone.unionByName(blocks).unionByName(asks_all).unionByName(asks_prefix)
+    cell = [*keys, "lvl", "node"]
+    bucketed, info = assign_buckets(rows, rows.select(*cell, "t"), cell, "t")
+    counted = running_sums(bucketed, cell, ["t", "kind"], {"c": F.col("kind").cast("bigint")}, info)
+    answers = (counted.where(F.col("kind") == 0).groupBy("qid")
+               .agg(F.sum(F.when(F.col("lvl") == -1, F.col("c")).otherwise(-F.col("c")))
+                    .cast("bigint").alias("later_fills")))
+    return (late.join(answers, late["fill_id"] == answers["qid"], "left")
+            .select("fill_id", "account_id", "market", "created", "ingested_at",
+                    seconds_between("created", "ingested_at").alias("lag_seconds"),
                     F.coalesce("later_fills", F.lit(0)).cast("bigint").alias("later_fills")))
 
 

@@ -85,3 +85,18 @@ def test_one_exchange_for_positions(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1, plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_bucketed_plans_match_reference_sql(spark, sf001):
+    """With a tiny bucket size every key is hot; the ordered reports must not change."""
+    from marginbook import jobs
+    from marginbook.oracle import oracle_queries
+    from tests.oracle_compare import compare
+
+    spark.conf.set("marginbook.scan.rowsPerBucket", "25")
+    try:
+        for name in ("late_fills_report", "funding_without_position", "seq_time_disorder",
+                     "position_audit", "usdc_loans"):
+            compare(getattr(jobs, name)(spark, sf001), sf001, oracle_queries()[name])
+    finally:
+        spark.conf.unset("marginbook.scan.rowsPerBucket")
