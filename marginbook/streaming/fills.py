@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions import money as M
 from marginbook.operators import loans, positions
-from marginbook.operators.cleaning import validate_fills, valid_fill_rows
+from marginbook.operators.cleaning import validate_fills
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
-from marginbook.functions.times import parse_fill_time
 from marginbook.plans.incremental import LOAN_COLUMNS, changed_pairs
 from marginbook.plans.keyed_table import KeyedTable
 from marginbook.sources import schemas
@@ -104,12 +103,8 @@ def start_minute_volume(spark: SparkSession, source_dir: str, out_dir: str, chec
     minutes are upserted into a keyed table.
     """
     delay = f"{lateness_minutes} minutes"
-    created = parse_fill_time("created_at")
-    valid = (_fills(spark, source_dir, max_files_per_trigger)
-             .withColumn("created", created)
-             .where(F.col("created").isNotNull() & F.col("market").isNotNull()
-                    & F.col("size").isNotNull() & F.col("price").isNotNull()
-                    & F.lower(F.trim(F.col("side"))).isin("buy", "sell"))
+    valid = (validate_fills(_fills(spark, source_dir, max_files_per_trigger))
+             .where(F.col("reason").isNull())
              .where(F.col("ingested_at") <= F.col("created") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")))
     counted = (valid.withWatermark("created", delay)
                .dropDuplicates(["fill_id", "created"])

@@ -20,11 +20,6 @@ FUNDING_SCHEMA = ("account_id bigint, market string, effective_at string, paymen
                   "rate decimal(20,10), position_size decimal(20,10), price decimal(17,8)")
 
 
-def _ingest(created: str):
-    import datetime as dt
-    return dt.datetime(2023, 6, 1)
-
-
 # Worked example: three pairs of one account, oldest first.
 # (seq, created_at, market, side, size, price, fee)
 TRADES = [
