@@ -128,7 +128,7 @@ VALID_FILLS_CTE = f"""valid_fills AS (
 
 CLEAN_FILLS_SQL = f"""WITH {VALID_FILLS_CTE}
 SELECT fill_id, account_id, seq, created, market, side, size, price, fee, liquidity, type,
-       order_id, ingested_at
+       order_id, ingested_at AT TIME ZONE 'UTC' AS ingested_at
 FROM valid_fills"""
 
 FILL_QUARANTINE_SQL = f"""SELECT DISTINCT fill_id, account_id, market, created_at, ({FILL_REASON_SQL}) AS reason
@@ -140,7 +140,8 @@ CLEAN_TRANSFERS_SQL = f"""SELECT DISTINCT transfer_id, account_id, seq,
   {ISO_TIME_SQL.format(c='created_at')} AS created, type, debit_asset, credit_asset,
   debit_amount, credit_amount, transaction_hash, status,
   {ISO_TIME_SQL.format(c='confirmed_at')} AS confirmed,
-  nullif(from_address, '') AS from_address, nullif(to_address, '') AS to_address, ingested_at
+  nullif(from_address, '') AS from_address, nullif(to_address, '') AS to_address,
+  ingested_at AT TIME ZONE 'UTC' AS ingested_at
 FROM transfers"""
 
 FUNDING_PARSE_SQL = f"""SELECT account_id, market, {ISO_TIME_SQL.format(c='effective_at')} AS effective,

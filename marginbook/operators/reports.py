@@ -508,7 +508,7 @@ SELECT * FROM o WHERE created < prev_created"""
 
 LATE_FILLS_REPORT_SQL = _fill_ctes() + """
 , late AS (SELECT * FROM valid_fills WHERE epoch_us(ingested_at) - epoch_us(created) > 3600000000)
-SELECT l.fill_id, l.account_id, l.market, l.created, l.ingested_at,
+SELECT l.fill_id, l.account_id, l.market, l.created, l.ingested_at AT TIME ZONE 'UTC' AS ingested_at,
   CAST(floor((epoch_us(l.ingested_at) - epoch_us(l.created)) / 1000000) AS BIGINT) AS lag_seconds,
   (SELECT count(*) FROM valid_fills o WHERE o.account_id = l.account_id AND o.market = l.market
      AND o.seq > l.seq AND o.ingested_at < l.ingested_at) AS later_fills
