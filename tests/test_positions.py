@@ -100,3 +100,18 @@ def test_bucketed_plans_match_reference_sql(spark, sf001):
             compare(getattr(jobs, name)(spark, sf001), sf001, oracle_queries()[name])
     finally:
         spark.conf.unset("marginbook.scan.rowsPerBucket")
+
+
+def test_pair_lookup_kinds(spark):
+    import pytest
+
+    from marginbook.plans import lookup
+
+    p = positions.positioned_fills(worked_fills(spark))
+    trade = lookup.pair_lookup(p, "trade", "BTC-USDC")
+    assert trade.count() == 10 and {r["pair_key"] for r in trade.collect()} == {"BTC-USDC"}
+    assert lookup.pair_lookup(p, "buy_side", "ETH-USDC").count() == 2
+    assert lookup.pair_lookup(p, "sell_side").count() == 4
+    assert lookup.pair_lookup(p, "trade", "NOPE-USDC").count() == 0
+    with pytest.raises(ValueError):
+        lookup.pair_lookup(p, "loans")
