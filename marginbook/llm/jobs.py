@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.llm import byte_bpe
+from marginbook.llm import byte_bpe, hash_ring, line_dedup, quality_rules
 from marginbook.llm.frames import documents
 
 
@@ -18,3 +18,19 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return byte_bpe.token_digests(documents(spark, folder), ranks)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures and verdict of the quality rules for every document."""
+    return quality_rules.judge(documents(spark, folder))
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to eight shards of equal row counts on a hash ring."""
+    return hash_ring.assign(documents(spark, folder))
+
+
+def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that many sources share."""
+    return line_dedup.remove_boilerplate(documents(spark, folder)).select(
+        "doc_id", "text", "n_removed_lines")
