@@ -20,35 +20,47 @@ def account_tokens(clean_transfers: DataFrame) -> DataFrame:
             .where(F.col("token").isNotNull()).distinct())
 
 
-def linked_accounts(clean_transfers: DataFrame, max_iterations: int = 64) -> DataFrame:
-    """Connected components of the account-token graph, by min-label propagation.
-
-    Each round moves labels account -> token -> account with two grouped
-    minimums and joins; a round is checkpointed to the session's checkpoint
-    folder to keep the plan short. Rounds stop when no label changes (the
-    number of rounds is bounded by the graph's diameter). Only tokens shared
-    by two or more accounts can link anything, so the rest are dropped first.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph; ``edges`` holds two columns of node ids.
+
+    Returns node and component, the smallest id reachable, for every node with
+    an edge to another one. Each round links all neighbours of a node to the
+    smallest of them, first the larger and then the smaller ones, which
+    shortens paths so fast that the number of rounds grows with the logarithm
+    of a chain's length. Rounds go on until no edge changes, and each is
+    checkpointed. Minima are taken by aggregation and joined back, so a node
+    with very many neighbours is never gathered in one place.
+    """
+    links = (edges.toDF("a", "b").where("a <> b")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    before, now = None, state(links)
+    while now != before:
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        larger = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                  .distinct())
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        links = (larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .union(least).distinct().checkpoint())
+        before, now = now, state(links)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        links.select("b", "b").distinct())
+
+
+def linked_accounts(clean_transfers: DataFrame) -> DataFrame:
+    """Groups of two or more accounts that share a hash or an address, directly or through others.
+
+    All accounts of a token are linked to the smallest of them, so a token
+    shared by very many accounts adds one edge per account. The group's id is
+    its smallest account.
     """
-    edges = account_tokens(clean_transfers)
-    shared = (edges.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).select("token"))
-    edges = edges.join(shared, "token").checkpoint()
-    labels = edges.select("account_id").distinct().select(
-        "account_id", F.col("account_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        token_label = (edges.join(labels, "account_id")
-                       .groupBy("token").agg(F.min("label").alias("tl")))
-        proposed = (edges.join(token_label, "token")
-                    .groupBy("account_id").agg(F.min("tl").alias("nl")))
-        new = (labels.join(proposed, "account_id", "left")
-               .select("account_id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "account_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label").where(F.col("size") >= 2)
-            .select("account_id", F.col("label").alias("group_id"),
-                    F.col("size").cast("bigint").alias("size")))
+    tokens = account_tokens(clean_transfers)
+    first = tokens.groupBy("token").agg(F.min("account_id").alias("first"))
+    groups = connected_components(tokens.join(first, "token").select("account_id", "first"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("account_id"), F.col("component").alias("group_id"), "size")
