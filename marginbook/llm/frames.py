@@ -36,11 +36,11 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 16 << 20) -> Ite
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-               schema: str) -> DataFrame:
+               schema: str, most_bytes: int = 16 << 20) -> DataFrame:
     """Apply ``function`` to bounded slices of ``df``; ``None`` results are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, most_bytes):
             out = function(part)
             if out is not None and out.num_rows:
                 yield out

@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginbook.llm import byte_bpe, hash_ring, line_dedup, quality_rules
+from marginbook.llm import (
+    byte_bpe,
+    decontamination,
+    hash_ring,
+    language_id,
+    line_dedup,
+    near_dedup,
+    quality_rules,
+    secret_scan,
+    suffix_tree,
+    toxicity,
+)
 from marginbook.llm.frames import documents
 
 
@@ -34,3 +46,58 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that many sources share."""
     return line_dedup.remove_boilerplate(documents(spark, folder)).select(
         "doc_id", "text", "n_removed_lines")
+
+
+def _held_out(parts: int) -> Column:
+    """Documents left out of training: one of ``parts`` by the checksum of their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document.
+
+    The models learn from the texts and languages of three quarters of the
+    documents; the rest are held out. Without any labelled text every
+    document is ``und``.
+    """
+    docs = documents(spark, folder)
+    models = language_id.fit(docs.where(~_held_out(4)))
+    if models is None:
+        return docs.select("doc_id", _held_out(4).alias("held_out"), F.lit("und").alias("lang_pred"),
+                           F.lit(0.0).alias("score"))
+    return language_id.identify(docs, models).select(
+        "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learnt from six sevenths of them."""
+    return suffix_tree.score_texts(documents(spark, folder), _held_out(7))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Severity of every document: 0 harmless, 1 toxic, 2 toxic and of low quality.
+
+    The grades to learn from come from the labels table.
+    """
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.fit(docs, labels.selectExpr("doc_id", "toxic * (2 - coalesce(quality, 1)) as grade"))
+    if model is None:
+        return docs.selectExpr("doc_id", "0D severity", "0 grade", "0D toxic_probability", "false is_toxic")
+    return toxicity.grade_texts(docs, model)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by fixed patterns and the trained network."""
+    docs = documents(spark, folder)
+    return secret_scan.scan(docs, secret_scan.fit(docs))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers, names or units."""
+    return decontamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_dedup.near_duplicates(documents(spark, folder), width=4).drop("text_hash")
