@@ -35,6 +35,11 @@ def parse_decimal(c: Column | str, dtype: str = MONEY) -> Column:
     return c.try_cast(dtype)
 
 
+def exact(c: Column | str) -> Column:
+    """Money with room for sums: Spark drops a decimal place when it adds two ``decimal(38,18)``."""
+    return (F.col(c) if isinstance(c, str) else c).cast("decimal(36,18)")
+
+
 def zero(dtype: str = MONEY) -> Column:
     return F.lit(0).cast(dtype)
 

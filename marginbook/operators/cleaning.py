@@ -24,7 +24,7 @@ FILL_REASONS = ("bad_time", "no_market", "bad_side", "no_size", "no_price")
 
 def normalise_side(c):
     """'buy'/' SELL ' in any case to 'Buy'/'Sell'; anything else to null."""
-    s = F.lower(F.trim(c))
+    s = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return F.when(s == "buy", F.lit("Buy")).when(s == "sell", F.lit("Sell"))
 
 

@@ -46,7 +46,7 @@ def block_stats(positioned: DataFrame) -> DataFrame:
               F.min_by("date", first).alias("start_date"),
               F.max_by("date", first).alias("last_date"),
               F.max("cum_total").alias("_max_total"),
-              F.min_by(F.col("cum_total") - F.col("total"), first).alias("_base_total"),
+              F.min_by(M.exact("cum_total") - M.exact("total"), first).alias("_base_total"),
               F.min("cum_amount").alias("_min_amount"),
               F.min_by(F.col("cum_amount") - F.col("amount"), first).alias("_base_amount"),
               F.max_by("is_flat", first).alias("is_closed"),
@@ -67,7 +67,7 @@ def block_stats(positioned: DataFrame) -> DataFrame:
         F.when(long_, F.lit("long")).when(short, F.lit("short")).alias("side"),
         F.when(long_, F.lit(M.USDC))
         .when(short, F.expr("left(pair, length(pair) - 5)")).alias("currency"),
-        F.when(long_, (F.col("_max_total") - F.col("_base_total")).cast(M.MONEY))
+        F.when(long_, (M.exact("_max_total") - M.exact("_base_total")).cast(M.MONEY))
         .when(short, F.abs(F.col("_min_amount") - F.col("_base_amount")).cast(M.MONEY))
         .alias("amount"),
         F.when(long_, F.col("_min_rs") < 0).when(short, F.col("_max_rs") > 0).alias("has_flip"))
@@ -137,7 +137,7 @@ def block_cash_flow(stats: DataFrame) -> DataFrame:
     return (stats.where(F.col("is_closed"))
             .select(*BLOCK_KEYS, F.col("fills").cast("bigint").alias("fills"),
                     net_cash.alias("net_cash"), fees.alias("fees"),
-                    (net_cash + fees).cast(M.MONEY).alias("net_after_fees"),
+                    (M.exact(net_cash) + M.exact(fees)).cast(M.MONEY).alias("net_after_fees"),
                     "start_date", "last_date"))
 
 

@@ -72,8 +72,8 @@ def daily_cash_flow(transfer_rows: DataFrame, funding_days: DataFrame, trades: D
                       F.col("fee_amount").alias("fees"))
     g = (t.unionByName(f).unionByName(d).groupBy("account_id", "day")
          .agg(*[_zero_sum(c).alias(c) for c in ("transfers", "funding", "trading", "fees")]))
-    return g.select("*", (F.col("transfers") + F.col("funding") + F.col("trading")
-                          + F.col("fees")).cast(M.MONEY).alias("net"))
+    return g.select("*", ((M.exact("transfers") + M.exact("funding"))
+                          + (M.exact("trading") + M.exact("fees"))).cast(M.MONEY).alias("net"))
 
 
 def market_daily_volume(clean: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def withdrawal_fee_gap(transfers: DataFrame) -> DataFrame:
                 & F.col("debit_amount").isNotNull() & F.col("credit_amount").isNotNull()
                 & usdc_or_null("debit_asset") & usdc_or_null("credit_asset")))
     return (t.select("account_id", month_start(parse_iso("created_at")).alias("month"),
-                     (F.col("debit_amount") - F.col("credit_amount")).alias("g"))
+                     (M.exact("debit_amount") - M.exact("credit_amount")).alias("g"))
             .groupBy("account_id", "month")
             .agg(F.count(F.lit(1)).alias("withdrawals"), F.sum("g").cast(M.MONEY).alias("gap")))
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 ROWS_PER_BUCKET_CONF = "marginbook.scan.rowsPerBucket"
 BROADCAST_ROWS_CONF = "marginbook.scan.broadcastMaxRows"
@@ -28,7 +29,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 BUCKET = "bucket"
 HOT = "_hot"
 
-# Bucket statistics per input plan. They only balance the work: buckets stay
+# Bucket statistics per input plan and size, for the latest plans. They only balance the work: buckets stay
 # ordered along the order column even when the data changed since they were
 # taken (values outside the recorded range fall into the first or last
 # bucket), so a stale entry can cost balance but never correctness. Hot keys
@@ -89,13 +90,17 @@ def assign_buckets(df: DataFrame, stats_source: DataFrame, keys: list[str], orde
              .where(F.col("_n") > F.lit(rows_per_bucket))
              .select(*keys, "_lo", "_hi",
                      F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("bigint").alias("_k")))
-    cache_key = (stats_source.semanticHash(), tuple(keys), order_col, rows_per_bucket, limit)
+    # The size in bytes tells a table that has grown from the one measured before.
+    size = stats_source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cache_key = (stats_source.semanticHash(), str(size), tuple(keys), order_col, rows_per_bucket, limit)
     cached = _STATS_CACHE.get(cache_key)
     if cached is None:
         summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_k").alias("buckets")).first()
         info = Buckets(int(summary["keys"] or 0), int(summary["buckets"] or 0), limit)
         hot_rows = stats.collect() if info.any_hot and info.small(info.hot_keys) else None
         cached = (info, hot_rows, stats.schema)
+        if len(_STATS_CACHE) >= 64:
+            _STATS_CACHE.clear()
         _STATS_CACHE[cache_key] = cached
     info, hot_rows, schema = cached
     if not info.any_hot:
@@ -138,4 +143,10 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[st
     joined = _join_small(out, offsets, part, info.hot_buckets, info.broadcast_max_rows)
     return joined.select(
         *[c for c in out.columns if c not in sums],
-        *[(F.col(n) + F.coalesce(F.col(f"_off_{n}"), F.lit(0))).alias(n) for n in sums])
+        *[_shifted(n, out.schema[n].dataType).alias(n) for n in sums])
+
+
+def _shifted(name: str, kind: DataType) -> Column:
+    """A running sum plus the total of earlier buckets, in the sum's own type."""
+    room = DecimalType(37, kind.scale) if isinstance(kind, DecimalType) and kind.precision == 38 else kind
+    return (F.col(name).cast(room) + F.coalesce(F.col(f"_off_{name}"), F.lit(0)).cast(room)).cast(kind)

@@ -100,7 +100,10 @@ class KeyedTable:
         else:
             staged = incoming
         stage = self._staging(batch_id)
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        # A complete stage without its mark is left by a run that died while it
+        # replaced buckets. The table may lack some now; the stage has them all.
+        if not self._exists(os.path.join(stage, "_SUCCESS")):
+            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
         # An empty change leaves no data files; the schema keeps the read valid.
         fresh = self.spark.read.schema(staged.schema).parquet(stage)
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -67,18 +67,16 @@ def start_trade_ledger(spark: SparkSession, source_dir: str, out_dir: str, check
 # De-duplicated fill stream ----------------------------------------------------------
 
 def start_fill_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = 1, processing_time: str | None = None,
-                     copy_delay: str = "1 hour") -> StreamingQuery:
+                     max_files_per_trigger: int | None = 1,
+                     processing_time: str | None = None) -> StreamingQuery:
     """Pass every fill on once: later copies of a fill_id are dropped.
 
-    Copies land with the same ``ingested_at``; the streaming de-duplication
-    keeps each fill_id in state until the watermark on ``ingested_at`` has
-    moved ``copy_delay`` past it, so state stays bounded. The parquet sink
-    commits each micro-batch exactly once.
+    Every fill_id stays in the query's state, also across restarts, so files
+    may land in any order and at any distance. The parquet sink commits each
+    micro-batch exactly once.
     """
     stream = (_fills(spark, source_dir, max_files_per_trigger)
-              .withWatermark("ingested_at", copy_delay)
-              .dropDuplicatesWithinWatermark(["fill_id"]))
+              .dropDuplicates(["fill_id"]))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
     return with_trigger(writer, processing_time).start()
@@ -96,18 +94,14 @@ def start_minute_volume(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Fills and notional per market and trade minute, leaving out fills that land late.
 
     A fill is late when it lands more than ``lateness_minutes`` after its
-    trade time. Because fills land in order, every kept fill is at most that
-    far behind the latest trade time seen, so a watermark of the same delay
-    on the trade time never drops a kept fill, and it bounds both the
-    de-duplication state and the per-minute aggregation state. Updated
-    minutes are upserted into a keyed table.
+    trade time. Files themselves may arrive in any order, so ids and minutes
+    stay in state without a time limit. Updated minutes are upserted into a
+    keyed table.
     """
-    delay = f"{lateness_minutes} minutes"
     valid = (validate_fills(_fills(spark, source_dir, max_files_per_trigger))
              .where(F.col("reason").isNull())
              .where(F.col("ingested_at") <= F.col("created") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")))
-    counted = (valid.withWatermark("created", delay)
-               .dropDuplicates(["fill_id", "created"])
+    counted = (valid.dropDuplicates(["fill_id", "created"])
                .groupBy("market", F.window("created", "1 minute").alias("w"))
                .agg(F.count(F.lit(1)).alias("fills"),
                     F.sum("size").cast("decimal(30,10)").alias("size_sum"),
