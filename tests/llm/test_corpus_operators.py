@@ -144,11 +144,12 @@ def test_secrets_of_the_patterns_stay_and_the_network_learns(spark, odd):
     assert secret_scan.scan(odd, None).where("spans <> ''").count() == 0
 
 
-def test_scores_prefer_familiar_text(spark, odd):
+def test_scores_use_what_comes_before(spark, odd):
     from pyspark.sql import functions as F
 
-    dice = random.Random(9)
-    texts = [prose(dice, 50) for _ in range(60)] + ["zq xv jk qqq"]
+    # Words in a fixed order: their frequencies say little, the bytes before them much.
+    cycle = "time year people way day man thing woman life child world school".split() * 6
+    texts = [" ".join(cycle[i % 12:i % 12 + 50]) for i in range(60)] + ["zq xv jk qqq"]
     rows = suffix_tree.score_texts(frame(spark, texts), F.col("doc_id") >= 50).orderBy("doc_id").collect()
     assert all(r["n_tokens"] == 51 for r in rows[50:60])
     assert sum(r["score"] - r["base_score"] for r in rows[50:60]) > 0
