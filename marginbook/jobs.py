@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators import (approx, cleaning, graph, ledgers, loans, positions, reconcile,
-                                  reports, slicing)
+from marginbook.operators import (approx, balances, cleaning, graph, ledgers, loans, lots, positions,
+                                  reconcile, reports, restated, slicing)
 from marginbook.plans import export, lookup
 from marginbook.session import checkpoint_root, ensure_utc, scratch_path
 from marginbook.sources import export_files
@@ -267,6 +267,37 @@ def audit_block_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.audit_block_sample(positions.position_audit(_positioned(spark, folder)))
 
 
+# Gains, balances and corrections --------------------------------------------------
+
+def fifo_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return lots.fifo_gains(T.fills(ensure_utc(spark), folder))
+
+
+def realised_pnl_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.realised_pnl_by_year(_block_stats(spark, folder))
+
+
+def funding_by_position_side(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funding_by_position_side(funding_parse(spark, folder))
+
+
+def wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
+    spark = ensure_utc(spark)
+    return balances.wallet_balances(T.fills(spark, folder), T.transfers(spark, folder),
+                                    T.funding_payments(spark, folder))
+
+
+def restated_loans(spark: SparkSession, folder: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    return restated.restated_loans(T.fills(ensure_utc(spark), folder), cutoff)
+
+
+def uploaded_trade_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin loans and repayments from the uploaded trade exports alone."""
+    fills = export_files.uploaded_fills(T.export_files(ensure_utc(spark), folder))
+    events = loans.loan_events(loans.block_stats(positions.positioned_fills(fills)))
+    return events.select("account_id", "pair", "block", "side", *loans.EVENT_COLUMNS[3:])
+
+
 # Slices and lookups -------------------------------------------------------------
 
 SLICE_START = "2025-03-01"
@@ -303,6 +334,10 @@ def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end:
     return slicing.block_slice(positions.position_audit(_positioned(spark, folder)), start, end)
 
 
+def audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return slicing.audit_by_month(position_audit(spark, folder))
+
+
 def pair_lookup(spark: SparkSession, folder: str, kind: str = "trade", pair: str | None = None) -> DataFrame:
     return lookup.pair_lookup(_positioned(spark, folder), kind, pair)
 

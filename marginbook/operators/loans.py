@@ -141,6 +141,14 @@ def block_cash_flow(stats: DataFrame) -> DataFrame:
                     "start_date", "last_date"))
 
 
+def realised_pnl_by_year(stats: DataFrame) -> DataFrame:
+    """Net cash and fees of closed blocks per account, pair and the UTC year they closed in."""
+    sums = (block_cash_flow(stats).groupBy("account_id", "pair", F.year("last_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("blocks"), F.sum("net_cash").cast(M.MONEY).alias("net_cash"),
+                 F.sum("fees").cast(M.MONEY).alias("fees")))
+    return sums.select("*", (M.exact("net_cash") + M.exact("fees")).cast(M.MONEY).alias("realised"))
+
+
 def account_pair_summary(stats: DataFrame) -> DataFrame:
     """Per account and pair: fills, notional, fees and block counts by kind."""
     is_long = F.col("side") == "long"
@@ -339,6 +347,11 @@ SELECT account_id, pair, block, fills, CAST(-sum_total AS DECIMAL(38,18)) AS net
   CAST(-sum_total + coalesce(fees, 0) AS DECIMAL(38,18)) AS net_after_fees, start_date, last_date
 FROM summ WHERE is_closed"""
 
+REALISED_PNL_BY_YEAR_SQL = f"""SELECT account_id, pair, CAST(year(last_date) AS INTEGER) AS year,
+  count(*) AS blocks, CAST(sum(net_cash) AS DECIMAL(38,18)) AS net_cash, CAST(sum(fees) AS DECIMAL(38,18)) AS fees,
+  CAST(sum(net_after_fees) AS DECIMAL(38,18)) AS realised
+FROM ({BLOCK_CASH_FLOW_SQL}) GROUP BY ALL"""
+
 ACCOUNT_PAIR_SUMMARY_SQL = _ctes() + """
 SELECT account_id, pair, CAST(sum(fills) AS BIGINT) AS fills,
   CAST(sum(notional) AS DECIMAL(38,18)) AS notional,

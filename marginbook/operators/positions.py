@@ -35,8 +35,8 @@ def order_key():
 def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
     """Valid, de-duplicated fills with trade-ledger columns and their position state.
 
-    Adds ``cum_amount`` and ``cum_total`` (exact running sums of signed size
-    and signed notional), ``running_sum``, ``is_flat``, ``block`` and
+    Adds ``cum_amount``, ``cum_total`` and ``cum_size`` (exact running sums of
+    signed size, signed notional and size), ``running_sum``, ``is_flat``, ``block`` and
     ``row_in_pair`` (0-based index of the fill within its account and pair).
     """
     bucketed, info = assign_buckets(fills, fills.select(*KEYS, "seq"), KEYS, "seq", rows_per_bucket)
@@ -51,6 +51,7 @@ def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> Da
     part = with_trade_columns(valid_fill_rows(unique, keep=(BUCKET, HOT)))
     first = running_sums(part, KEYS, ORDER,
                          {"cum_amount": F.col("amount"), "cum_total": F.col("total"),
+                          "cum_size": F.abs(F.col("amount")),
                           "cum_n": F.lit(1).cast("bigint")}, info)
     first = first.select(
         "*",

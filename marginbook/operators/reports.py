@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions import money as M
 from marginbook.functions.times import month_start, parse_iso, seconds_between
-from marginbook.operators.cleaning import unique_rows
+from marginbook.operators.cleaning import FUNDING_PARSE_SQL, unique_rows
 from marginbook.operators.scan import BUCKET, HOT, assign_buckets, partition_keys, running_sums
 
 
@@ -44,6 +44,18 @@ def funding_by_market_month(parsed: DataFrame) -> DataFrame:
                  F.count_if(pv.isNull()).alias("bad")))
 
 
+def funding_by_position_side(parsed: DataFrame) -> DataFrame:
+    """Per account, market and side of the position held: funding payments, paid and received."""
+    size, value = F.col("position_size"), F.col("payment_value")
+    side = F.when(size > 0, F.lit("long")).when(size < 0, F.lit("short")).otherwise(F.lit("flat"))
+    return (parsed.where(F.col("status") == "ok")
+            .groupBy("account_id", "market", side.alias("side"))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 _zero_sum(F.when(value < 0, value)).alias("paid"),
+                 _zero_sum(F.when(value > 0, value)).alias("received"),
+                 _zero_sum(value).alias("net")))
+
+
 def market_funding_rates(parsed: DataFrame) -> DataFrame:
     """Per market and UTC day: funding rates seen in payments and their net payment."""
     return (parsed.where(F.col("effective").isNotNull())
@@ -425,6 +437,13 @@ SELECT account_id, market, CAST(date_trunc('month', effective) AS DATE) AS month
   count(*) FILTER (WHERE pv IS NULL) AS bad
 FROM {_PARSED} WHERE effective IS NOT NULL GROUP BY ALL"""
 
+FUNDING_BY_POSITION_SIDE_SQL = f"""
+SELECT account_id, market, CASE sign(position_size) WHEN 1 THEN 'long' WHEN -1 THEN 'short' ELSE 'flat' END AS side,
+  count(*) AS payments, CAST(coalesce(sum(payment_value) FILTER (payment_value < 0), 0) AS DECIMAL(38,18)) AS paid,
+  CAST(coalesce(sum(payment_value) FILTER (payment_value > 0), 0) AS DECIMAL(38,18)) AS received,
+  CAST(sum(payment_value) AS DECIMAL(38,18)) AS net
+FROM ({FUNDING_PARSE_SQL}) WHERE status = 'ok' GROUP BY ALL"""
+
 MARKET_FUNDING_RATES_SQL = f"""
 SELECT market, day, count(*) AS rows, min(rate) AS min_rate, max(rate) AS max_rate,
   avg(CAST(rate AS DOUBLE)) AS mean_rate, CAST(coalesce(sum(pv), 0) AS DECIMAL(38,18)) AS net_payment

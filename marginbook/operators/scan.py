@@ -146,6 +146,32 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[st
         *[_shifted(n, out.schema[n].dataType).alias(n) for n in sums])
 
 
+def running_latest(df: DataFrame, keys: list[str], order_col: str, values: list[str], any_hot: bool,
+                   rows_per_bucket: int | None = None) -> DataFrame:
+    """Replace each of ``values`` by its greatest value so far along ``order_col`` within each key.
+
+    Rows of equal order see each other. The values must grow along the order
+    column (structs that begin with it do), so the greatest is the latest.
+    ``any_hot`` tells whether some key may be too large for one task; only
+    then are the rows measured and bucketed.
+    """
+    part = list(keys)
+    if any_hot:
+        df, info = assign_buckets(df, df.select(*keys, order_col), keys, order_col, rows_per_bucket)
+        part = partition_keys(keys, info)
+    rest = [c for c in df.columns if c not in (*values, BUCKET, HOT)]
+    so_far = Window.partitionBy(*part).orderBy(order_col)
+    if part == list(keys):
+        return df.select(*rest, *[F.max(v).over(so_far).alias(v) for v in values])
+    df = df.repartition(*part)
+    tops = df.where(F.col(HOT)).groupBy(*part).agg(*[F.max(v).alias(v) for v in values])
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*part, *[F.max(v).over(before).alias(f"_carry_{v}") for v in values])
+    local = df.select(*rest, BUCKET, *[F.max(v).over(so_far).alias(v) for v in values])
+    return (_join_small(local, carried, part, info.hot_buckets, info.broadcast_max_rows)
+            .select(*rest, *[F.coalesce(v, f"_carry_{v}").alias(v) for v in values]))
+
+
 def _shifted(name: str, kind: DataType) -> Column:
     """A running sum plus the total of earlier buckets, in the sum's own type."""
     room = DecimalType(37, kind.scale) if isinstance(kind, DecimalType) and kind.precision == 38 else kind

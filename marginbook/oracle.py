@@ -6,7 +6,8 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from marginbook.operators import cleaning, ledgers, loans, positions, reconcile, reports, slicing
+from marginbook.operators import (balances, cleaning, ledgers, loans, lots, positions, reconcile, reports,
+                                  restated, slicing)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -59,5 +60,11 @@ def oracle_queries() -> dict[str, str]:
         "position_audit": slicing.POSITION_AUDIT_SQL,
         "block_slice": slicing.BLOCK_SLICE_SQL,
         "date_slice": slicing.DATE_SLICE_SQL,
+        "audit_by_month": slicing.AUDIT_BY_MONTH_SQL,
+        "fifo_gains": lots.FIFO_GAINS_SQL,
+        "realised_pnl_by_year": loans.REALISED_PNL_BY_YEAR_SQL,
+        "funding_by_position_side": reports.FUNDING_BY_POSITION_SIDE_SQL,
+        "wallet_balances": balances.WALLET_BALANCES_SQL,
+        "restated_loans": restated.RESTATED_LOANS_SQL,
         "funding_without_position": reconcile.FUNDING_WITHOUT_POSITION_SQL,
     }

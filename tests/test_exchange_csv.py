@@ -7,7 +7,7 @@ import os
 from decimal import Decimal as D
 
 from marginbook.operators import loans, positions
-from marginbook.sources import exchange_csv
+from marginbook.sources import exchange_csv, export_files
 from tests.fixtures import TRADES
 
 
@@ -42,3 +42,41 @@ def test_transfers_file(spark, tmp_folder):
     rows = sorted(exchange_csv.read_transfers(spark, path, 7).collect(), key=lambda r: r["seq"])
     assert [r["type"] for r in rows] == ["DEPOSIT", "FAST_WITHDRAWAL"]
     assert rows[1]["debit_amount"] == D("500.25") and isinstance(rows[1]["ingested_at"], dt.datetime)
+
+
+def test_split_trades_file_keeps_every_fill_in_order(spark, tmp_folder):
+    head = "createdAt,market,side,size,price,fee,liquidity,type"
+    lines = [f"{created},{market},{side},{size},{price},{fee},TAKER,LIMIT"
+             for _, created, market, side, size, price, fee in reversed(TRADES)]
+    for name, part in (("a.csv", lines[:5]), ("b.csv", lines[5:])):
+        with open(os.path.join(tmp_folder, name), "w") as fh:
+            fh.write("\n".join([head, *part]))
+    fills = exchange_csv.read_trades(spark, tmp_folder, 7)
+    rows = sorted(fills.collect(), key=lambda r: (r["seq"], r["fill_id"]))
+    assert [r["created_at"] for r in rows] == [t[1] for t in TRADES]
+    assert len({r["fill_id"] for r in rows}) == len(TRADES)
+
+
+def test_fills_of_one_instant_run_from_the_last_line_up(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "Trades.csv")
+    with open(path, "w") as fh:
+        fh.write("createdAt,market,side,size,price,fee,liquidity,type\n" + "".join(
+            f"2024-01-01T00:00:00.000Z,BTC-USD,BUY,{n},1,0,TAKER,LIMIT\n" for n in range(12, 0, -1)))
+    rows = sorted(exchange_csv.read_trades(spark, path, 7).collect(), key=lambda r: (r["seq"], r["fill_id"]))
+    assert [int(r["size"]) for r in rows] == list(range(1, 13))
+
+
+def test_uploaded_files_of_an_account_form_one_history(spark):
+    head = "createdAt,market,side,size,price,fee,liquidity,type"
+    lines = [f"{created},{market},{side},{size},{price},{fee},TAKER,LIMIT"
+             for _, created, market, side, size, price, fee in reversed(TRADES)]
+
+    def loans_of(*parts):
+        files = spark.createDataFrame(
+            [(10 + i, 7, f"{i}.csv", "\r\n".join([head, *part])) for i, part in enumerate(parts)],
+            "file_id bigint, account_id bigint, file_name string, body string")
+        events = loans.loan_events(loans.block_stats(positions.positioned_fills(export_files.uploaded_fills(files))))
+        return sorted(map(str, events.collect()))
+
+    whole = loans_of(lines)
+    assert len(whole) == 10 and loans_of(lines[5:], lines[:5]) == whole
