@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginbook.operators import (approx, balances, cleaning, graph, ledgers, loans, lots, positions,
                                   reconcile, reports, restated, slicing)
-from marginbook.plans import export, lookup
+from marginbook.plans import csv_lines, export, lookup
 from marginbook.session import checkpoint_root, ensure_utc, scratch_path
 from marginbook.sources import export_files
 from marginbook.sources import tables as T
@@ -229,8 +230,6 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_fills_report(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     raw = T.fills(ensure_utc(spark), folder)
     # Rows per (account, market) in the raw table bound the fills per key.
     bound = raw.groupBy("account_id", "market").count().agg(F.max("count")).first()[0] or 1
@@ -306,8 +305,6 @@ SLICE_END = "2025-03-31"
 
 def date_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
     """Every ledger row dated in [start, end] (or undated), keyed by ledger, account and reference."""
-    from pyspark.sql import functions as F
-
     spark = ensure_utc(spark)
     tr = T.transfers(spark, folder)
     positioned = _positioned(spark, folder)
@@ -370,6 +367,28 @@ def folder_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end
     return export.written_files(spark, sliced)
 
 
+def tax_import_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledgers as the tax product imports them into a fresh folder and read their lines back."""
+    spark = ensure_utc(spark)
+    out_dir = _run_folder(spark, "imports")
+    csv_lines.write_import_files(T.fills(spark, folder), T.transfers(spark, folder),
+                                 T.funding_payments(spark, folder), out_dir)
+    return (csv_lines.read_lines(spark, out_dir, ["account_id", "ledger"])
+            .withColumn("account_id", F.col("account_id").cast("bigint")))
+
+
+def uploaded_file_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    """Slice every uploaded CSV file to [start, end], write the slices to a fresh folder and list their lines.
+
+    Each slice lies in a folder named after its file, within one named after
+    the file's id, which keeps files of equal name apart.
+    """
+    slices = export_files.file_slices(T.export_files(ensure_utc(spark), folder), start, end)
+    csv_lines.write_lines(slices.withColumn("fields", F.concat(F.array("date_text"), "fields")),
+                          ["file_id", "file_name"], ["line_no"], _run_folder(spark, "slices"))
+    return slices.select("file_id", "file_name", "line_no", "date", "fields")
+
+
 # Uploaded export files -------------------------------------------------------------
 
 def export_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def deposit_swaps(transfers: DataFrame, keep_seq: bool = False) -> DataFrame:
                     F.lit(M.USDC).alias("fee_currency"),
                     F.lit(M.SWAP).alias("label"),
                     F.lit(M.AUTO_DEPOSIT).alias("description"),
-                    *(["seq"] if keep_seq else [])))
+                    *(["seq", "created_at"] if keep_seq else [])))
 
 
 def daily_funding_from_parsed(parsed: DataFrame) -> DataFrame:
