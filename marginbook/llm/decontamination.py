@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, so a question asked with
 other values has the same template. Windows of template words are hash-joined
 between documents and benchmark items; the values behind the placeholders must
-then replace each other consistently.
+then replace each other consistently. Texts in another letter case have the
+same words, but not the same names; so windows with names also take part with
+the names as plain words.
 """
 
 from __future__ import annotations
@@ -34,41 +36,57 @@ MARK = np.isin(_CODES, [ord(c) for c in ".,:/"])
 STOP = np.isin(_CODES, [ord(c) for c in ".!?:\n"])
 
 
-def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash of every word, the value hash behind it, and its text's number.
+def _folded(texts: pa.Array) -> pa.Array:
+    """Texts without letter case in any alphabet; ASCII characters stay ASCII and others don't become marks."""
+    return pa.array([None if t is None else t.decode("utf-8", "replace").casefold()
+                     for t in texts.cast(pa.large_binary()).to_pylist()], pa.large_string())
+
+
+def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hash of every word, the value hash behind it, its text's number and its own hash.
 
     Words are runs of letters and digits, with marks such as ``.`` and ``,``
     between digits. Those that begin with a digit are numbers, a list names
     the units, and a capitalised word inside a sentence is a name. For a plain
-    word the value hash is 0.
+    word the value hash is 0. Hashes don't depend on letter case.
     """
     words = split_words(texts, LETTER | DIGIT, (MARK, DIGIT))
+    hashes = words.hashes
     if not len(words.starts):
-        return words.hashes, words.hashes, words.owner
+        return hashes, hashes, words.owner, hashes
+    if (words.data > 127).any():  # folding keeps the number of words
+        hashes = split_words(_folded(texts), LETTER | DIGIT, (MARK, DIGIT)).hashes
     first = words.data[words.starts]
     second = words.data[np.minimum(words.starts + 1, words.ends - 1)]
     stops = np.concatenate([[0], np.cumsum(STOP[words.data])])
     inside = np.append(False, (stops[words.starts[1:]] == stops[words.ends[:-1]])
                        & (words.owner[1:] == words.owner[:-1]))
-    at = np.minimum(np.searchsorted(UNIT_HASHES, words.hashes), len(UNIT_HASHES) - 1)
+    at = np.minimum(np.searchsorted(UNIT_HASHES, hashes), len(UNIT_HASHES) - 1)
     kind = np.where(inside & UPPER[first] & ~UPPER[second], NAME, np.uint64(0))
-    kind[UNIT_HASHES[at] == words.hashes] = UNIT
+    kind[UNIT_HASHES[at] == hashes] = UNIT
     kind[DIGIT[first]] = NUMBER
-    return (np.where(kind > 0, kind, words.hashes), np.where(kind > 0, words.hashes | np.uint64(1), np.uint64(0)),
-            words.owner)
+    return (np.where(kind > 0, kind, hashes), np.where(kind > 0, hashes | np.uint64(1), np.uint64(0)),
+            words.owner, hashes)
 
 
 def _rows(part: pa.RecordBatch, width: int, key: str, keep: np.ndarray | None) -> pa.RecordBatch | None:
-    template, value, owner = templates(part.column("text"))
+    template, value, owner, plain = templates(part.column("text"))
+    name = template == NAME
+    names = np.concatenate([[0], np.cumsum(name)])
     found, first = windows(template, owner, width)
+    blind, again = windows(np.where(name, plain, template), owner, width)
+    named = names[again + width] > names[again] if len(again) else np.zeros(0, bool)
+    found, first = np.concatenate([found, blind[named]]), np.concatenate([first, again[named]])
+    is_blind = np.arange(len(found)) >= len(blind)
     if keep is not None:
         place = (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         mine = (keep[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-        found, first = found[mine], first[mine]
+        found, first, is_blind = found[mine], first[mine], is_blind[mine]
     if not len(found):
         return None
     begins = np.searchsorted(owner, owner[first])
-    values = value[first[:, None] + np.arange(width)].view(np.int64)
+    at = first[:, None] + np.arange(width)
+    values = np.where(is_blind[:, None] & name[at], np.uint64(0), value[at]).view(np.int64)
     return pa.RecordBatch.from_arrays(
         [part.column(key).take(pa.array(owner[first])), pa.array(found.view(np.int64)),
          pa.array((first - begins).astype(np.int64)),
@@ -82,8 +100,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     Returns doc_id, item_id, share (of the item's windows found in the
     document), exact_share (of those found with the same values) for pairs
     with a share of ``least_share`` or more. Within a pair, one value of the
-    item must always be replaced by the same value. Items shorter than
-    ``width`` words and null texts match nothing.
+    item must always be replaced by the same value. Letter case makes no
+    difference. Items shorter than ``width`` words and null texts match nothing.
     """
     spark = docs.sparkSession
     schema = "{} long, template long, place long, slots array<long>"

@@ -107,6 +107,14 @@ def test_templates_find_questions_with_other_values(spark, odd):
     assert decontamination.contaminated(odd, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_in_any_letter_case(spark):
+    item = "Mañana el señor Núñez irá con Élodie y Pedro a la estación vieja, dice Carmen García al niño de Sofía."
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = frame(spark, [item.upper(), item.lower(), item.title(), item, "Otra frase que no tiene nada que ver con la de antes."])
+    rows = {r["doc_id"]: r["share"] for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert rows == {0: 1, 1: 1, 2: 1, 3: 1}
+
+
 def test_languages_are_told_apart(spark, odd):
     dice = random.Random(3)
     sets = {"en": "the house of their mother with which they think".split(),
