@@ -99,8 +99,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
 
     Returns doc_id, item_id, share (of the item's windows found in the
     document), exact_share (of those found with the same values) for pairs
-    with a share of ``least_share`` or more. Within a pair, one value of the
-    item must always be replaced by the same value. Letter case makes no
+    with a share of ``least_share`` or more. Within one occurrence of an item,
+    one value of it must always be replaced by the same value; of several
+    occurrences in a document, the fullest counts. Letter case makes no
     difference. Items shorter than ``width`` words and null texts match nothing.
     """
     spark = docs.sparkSession
@@ -119,20 +120,32 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
     found = map_slices(docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text"),
                        lambda part: _rows(part, width, "doc_id", shared.value), schema.format("doc_id"), SLICE)
 
-    pairs = found.withColumnRenamed("slots", "given").withColumnRenamed("place", "at").join(items, "template")
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
-    # Per pair and item value: the replacement seen most; windows with another one don't count.
-    swaps = pairs.select("doc_id", "item_id", "place", "at", (F.col("slots") == F.col("given")).alias("same"),
-                         F.explode_outer(F.filter(F.arrays_zip("slots", "given"), lambda s: s["slots"] != 0)).alias("swap"))
-    usual = (swaps.where("swap is not null").groupBy("doc_id", "item_id", "swap").count()
-             .groupBy("doc_id", "item_id", F.col("swap.slots").alias("value"))
+    pairs = (found.withColumnRenamed("slots", "given").withColumnRenamed("place", "at").join(items, "template")
+             .join(sizes, "item_id").withColumn("shift", F.col("at") - F.col("place")).checkpoint())
+    # A document may hold an item several times, each time with other values. An
+    # occurrence has one shift, or a few if replacements differ in length; every
+    # range of up to half the item's words lies in one of two overlapping groups.
+    # The whole document is a group as well, for items with text in between.
+    half = F.expr(f"(windows + {width - 1}) div 2")
+    group = F.floor(F.col("shift") / half)
+    parts = (("whole", F.lit(0)), ("shift", F.col("shift")), ("range", group), ("range", group - 1))
+    swaps = (pairs.withColumn("part", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in parts])))
+        .select("doc_id", "item_id", "part", "windows", "place", "at", (F.col("slots") == F.col("given")).alias("same"),
+                F.explode_outer(F.filter(F.arrays_zip("slots", "given"), lambda s: s["slots"] != 0)).alias("swap")))
+    # Per group and item value: the replacement seen most; windows with another one don't count.
+    usual = (swaps.where("swap is not null").groupBy("doc_id", "item_id", "part", "swap").count()
+             .groupBy("doc_id", "item_id", "part", F.col("swap.slots").alias("value"))
              .agg(F.max_by("swap.given", F.struct("count", "swap.given")).alias("usual")))
-    agreed = (swaps.withColumn("value", F.col("swap.slots")).join(usual, ["doc_id", "item_id", "value"], "left")
-              .groupBy("doc_id", "item_id", "place", "at")
+    agreed = (swaps.withColumn("value", F.col("swap.slots")).join(usual, ["doc_id", "item_id", "part", "value"], "left")
+              .groupBy("doc_id", "item_id", "part", "windows", "place", "at")
               .agg(F.min("same").alias("same"), F.min(F.coalesce(F.col("swap.given") == F.col("usual"), F.lit(True))).alias("fits"))
               .where("fits"))
-    return (agreed.groupBy("doc_id", "item_id", "place").agg(F.max("same").alias("same"))
-            .groupBy("doc_id", "item_id").agg(F.count("*").alias("n"), F.sum(F.col("same").cast("int")).alias("exact"))
-            .join(sizes, "item_id").where(F.col("n") >= least_share * F.col("windows"))
-            .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share"),
-                    (F.col("exact") / F.col("windows")).alias("exact_share")))
+    return (agreed.groupBy("doc_id", "item_id", "part", "windows", "place").agg(F.max("same").alias("same"))
+            .groupBy("doc_id", "item_id", "part", "windows")
+            .agg(F.count("*").alias("n"), F.sum(F.col("same").cast("int")).alias("exact"))
+            .groupBy("doc_id", "item_id", "windows").agg(F.max(F.struct("n", "exact")).alias("best"))
+            .where(F.col("best.n") >= least_share * F.col("windows"))
+            .select("doc_id", "item_id", (F.col("best.n") / F.col("windows")).alias("share"),
+                    (F.col("best.exact") / F.col("windows")).alias("exact_share")))

@@ -115,6 +115,19 @@ def test_benchmark_items_are_found_in_any_letter_case(spark):
     assert rows == {0: 1, 1: 1, 2: 1, 3: 1}
 
 
+def test_one_occurrence_among_many_variants_is_enough(spark):
+    item = "If 3 pumps fill 40 tanks in 5 hours then how many tanks do 7 pumps fill in 90 minutes at 6 bars?"
+    dice = random.Random(4)
+    # Invented drill pages: the same question over and over with other numbers.
+    drill = lambda: "".join(str(dice.randint(100, 999)) if c.isdigit() else c for c in item.replace("40", "4").replace("90", "9"))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = frame(spark, [" ".join([*(drill() for _ in range(n)), item, drill()]) for n in range(12)]
+                 + [" ".join(drill() for _ in range(n)) for n in range(2, 14)])
+    rows = {r["doc_id"]: r for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert set(rows) == set(range(24)) and all(r["share"] == 1 for r in rows.values())
+    assert all((rows[i]["exact_share"] == 1) == (i < 12) for i in rows)
+
+
 def test_languages_are_told_apart(spark, odd):
     dice = random.Random(3)
     sets = {"en": "the house of their mother with which they think".split(),
