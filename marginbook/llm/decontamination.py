@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.frames import map_slices
@@ -94,12 +94,14 @@ def _rows(part: pa.RecordBatch, width: int, key: str, keep: np.ndarray | None) -
         [key, "template", "place", "slots"])
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_share: float = 0.5,
+                 least_quote: int = 13) -> DataFrame:
     """Documents that contain benchmark items, perhaps with other numbers, names or units.
 
     Returns doc_id, item_id, share (of the item's windows found in the
     document), exact_share (of those found with the same values) for pairs
-    with a share of ``least_share`` or more. Within one occurrence of an item,
+    with a share of ``least_share`` or more, and for those with ``least_quote``
+    successive words of the item as they are, however long it is. Within one occurrence of an item,
     one value of it must always be replaced by the same value; of several
     occurrences in a document, the fullest counts. Letter case makes no
     difference. Items shorter than ``width`` words and null texts match nothing.
@@ -142,10 +144,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_sh
               .groupBy("doc_id", "item_id", "part", "windows", "place", "at")
               .agg(F.min("same").alias("same"), F.min(F.coalesce(F.col("swap.given") == F.col("usual"), F.lit(True))).alias("fits"))
               .where("fits"))
-    return (agreed.groupBy("doc_id", "item_id", "part", "windows", "place").agg(F.max("same").alias("same"))
-            .groupBy("doc_id", "item_id", "part", "windows")
-            .agg(F.count("*").alias("n"), F.sum(F.col("same").cast("int")).alias("exact"))
-            .groupBy("doc_id", "item_id", "windows").agg(F.max(F.struct("n", "exact")).alias("best"))
-            .where(F.col("best.n") >= least_share * F.col("windows"))
+    shares = (agreed.groupBy("doc_id", "item_id", "part", "windows", "place").agg(F.max("same").alias("same"))
+              .groupBy("doc_id", "item_id", "part", "windows")
+              .agg(F.count("*").alias("n"), F.sum(F.col("same").cast("int")).alias("exact")))
+    # Successive equal windows have the same distance between place and rank.
+    rank = F.row_number().over(Window.partitionBy("doc_id", "item_id", "shift").orderBy("place"))
+    quotes = (pairs.where("slots = given").select("doc_id", "item_id", "windows", "shift", "place").distinct()
+              .withColumn("run", F.col("place") - rank).groupBy("doc_id", "item_id", "windows", "shift", "run")
+              .agg(F.count("*").alias("n")).where(F.col("n") > least_quote - width))
+    return (shares.select("doc_id", "item_id", "windows", "n", "exact", F.lit(False).alias("quoted"))
+            .union(quotes.select("doc_id", "item_id", "windows", "n", "n", F.lit(True)))
+            .groupBy("doc_id", "item_id", "windows")
+            .agg(F.max(F.struct("n", "exact")).alias("best"), F.max("quoted").alias("quoted"))
+            .where(F.col("quoted") | (F.col("best.n") >= least_share * F.col("windows")))
             .select("doc_id", "item_id", (F.col("best.n") / F.col("windows")).alias("share"),
                     (F.col("best.exact") / F.col("windows")).alias("exact_share")))

@@ -128,6 +128,14 @@ def test_one_occurrence_among_many_variants_is_enough(spark):
     assert all((rows[i]["exact_share"] == 1) == (i < 12) for i in rows)
 
 
+def test_long_quotes_count_whatever_the_items_length(spark):
+    words = prose(random.Random(9), 200).split()
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    docs = frame(spark, [" ".join(["Before", *words[50:50 + n], "after"]) for n in (90, 13, 12)])
+    rows = {r["doc_id"]: round(r["exact_share"] * 193) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert rows == {0: 83, 1: 6}
+
+
 def test_languages_are_told_apart(spark, odd):
     dice = random.Random(3)
     sets = {"en": "the house of their mother with which they think".split(),
