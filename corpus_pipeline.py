@@ -34,10 +34,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return _without(docs, rejected)
 
 
-def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that many sources share; drop documents that held nothing else."""
+def _without_lines(docs: DataFrame, passage_words: int | None) -> DataFrame:
+    """``docs`` without shared lines, and without documents that held nothing else."""
     removed = free_name(docs, "n_removed_lines")
-    cleaned = line_dedup.remove_boilerplate(docs).where(
+    cleaned = line_dedup.remove_boilerplate(docs, passage_words=passage_words).where(
         (F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text").cast("long"))
@@ -45,6 +45,15 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
+def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Take out lines that many sources share; drop documents that held nothing else.
+
+    Passages on fewer sources stay until near duplicates are gone: without
+    them, the rest of an edited copy would no longer resemble its original.
+    """
+    return _without_lines(docs, passage_words=None)
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     doc, text, copy = (free_name(docs, c) for c in ("kept_id", "kept_text", "copy"))
@@ -57,9 +66,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain items of the benchmark table."""
+    """Drop documents that contain items of the benchmark table, then passages that the others repeat.
+
+    In this order, the document that keeps a passage is one that stays.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.contaminated(docs, benchmark).select("doc_id").distinct())
+    found = decontamination.contaminated(docs, benchmark).select("doc_id").distinct().checkpoint()
+    return _without_lines(_without(docs, found), passage_words=50)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -83,6 +83,29 @@ def test_lines_on_many_sites_stay_once(spark, odd):
         str(r["text"]) for r in odd.collect())
 
 
+def test_repeated_passages_stay_once(spark):
+    dice = random.Random(7)
+    passage, other, short = prose(dice, 50), prose(dice, 60), prose(dice, 49)
+    texts = [f"{passage}\n{short}\na", f"{passage}\n{short}\nb", f"{other}\nc", f"{other}\nd"]
+    docs = frame(spark, texts, lambda i: "ab"[i % 2] if i < 2 else "one")
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert rows == {0: texts[0], 1: f"{short}\nb", 2: texts[2], 3: "d"}
+
+
+def test_pipeline_drops_edited_copies_whole_and_repeated_passages(spark, tmp_folder):
+    import corpus_pipeline
+
+    dice = random.Random(12)
+    lines = [prose(dice, 60) for _ in range(6)]
+    edited = [*lines[:5], lines[5] + " end"]
+    own = prose(dice, 60)
+    docs = frame(spark, ["\n".join(lines), "\n".join(edited), f"{own}\n{lines[0]}"])
+    spark.createDataFrame([(1, prose(dice, 30))], "item_id long, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, tmp_folder).checkpoint()
+    assert {r["doc_id"]: r["text"] for r in docs.collect()} == {0: "\n".join(lines), 2: own}
+
+
 def test_quality_figures_equal_brute_force(spark, odd):
     dice = random.Random(5)
     texts = [prose(dice, n, "the a of # b".split()) + "\n" + "x y\n" * (n % 3) for n in (1, 2, 3, 10, 60, 90)]
