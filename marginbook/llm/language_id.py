@@ -8,22 +8,33 @@ texts that even the best model finds far stranger than real ones are rejected.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.frames import map_slices
+from marginbook.llm.frames import map_slices, slices
 from marginbook.llm.word_tables import WordTable, kept_for
 
 LETTERS = re.compile(r"[^\W\d_]+")
 ORDER = 5
 DISCOUNT = 0.75
+SLICE_BYTES = 2 << 20  # texts judged at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters, lower-cased; signs such as fractions and raised digits are none."""
+    words = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def _grams(words: list[str], order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Hashes of the 1- to ``order``-grams ending at each letter, of their contexts, and word numbers.
 
@@ -113,8 +124,27 @@ def train(words: list[str], languages: list[str], counts: list[int], order: int
     return LanguageModels(names, tables, places, letters=1 + len(tables[0][0]))
 
 
+def _judged(texts: list[str | None], model: LanguageModels) -> tuple[np.ndarray, ...]:
+    """For each text: has letters, best language, its share and bits, letters, rejected."""
+    table = kept_for("language_id", model, lambda: WordTable(model.bits))
+    found = [letter_runs(text or "") for text in texts]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    sums = np.zeros((len(found), len(model.languages) + 1))
+    some = np.flatnonzero(sizes)
+    if len(some):
+        begins = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
+        sums[some] = np.add.reduceat(table([w for words in found for w in words]), begins, dtype=np.float64)
+    letters = np.maximum(sums[:, -1:], 1)
+    mean = sums[:, :-1] / letters
+    best = mean.argmin(axis=1)
+    least = mean[np.arange(len(mean)), best]
+    share = 1 / np.exp2(-10 * (mean - least[:, None])).sum(axis=1)
+    rejected = (sizes == 0) | (model.excess(least, letters[:, 0]) > model.limit)
+    return sizes > 0, best, share, least, letters[:, 0].astype(np.int64), rejected
+
+
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Score every whole text; returns doc_id, lang_pred, score, bits and rejected.
+    """Score every whole text; returns doc_id, lang_pred, score, bits, n_letters and rejected.
 
     ``score`` is the winner's share of the likelihood per ten letters, ``bits``
     its cross-entropy per letter. A text without letters, or null, is ``und``
@@ -124,29 +154,30 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     def score(part: pa.RecordBatch) -> pa.RecordBatch:
         model = shared.value
-        table = kept_for("language_id", model, lambda: WordTable(model.bits))
-        found = [LETTERS.findall((text or "").lower()) for text in part.column("text").to_pylist()]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        sums = np.zeros((len(found), len(model.languages) + 1))
-        some = np.flatnonzero(sizes)
-        if len(some):
-            begins = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
-            sums[some] = np.add.reduceat(table([w for words in found for w in words]), begins, dtype=np.float64)
-        letters = np.maximum(sums[:, -1:], 1)
-        mean = sums[:, :-1] / letters
-        best = mean.argmin(axis=1)
-        least = mean[np.arange(len(mean)), best]
-        share = 1 / np.exp2(-10 * (mean - least[:, None])).sum(axis=1)
-        rejected = (sizes == 0) | (model.excess(least, letters[:, 0]) > model.limit)
+        known, best, share, least, letters, rejected = _judged(part.column("text").to_pylist(), model)
         return pa.RecordBatch.from_arrays(
             [part.column("doc_id"),
-             pa.array([model.languages[b] if n else "und" for b, n in zip(best, sizes)], pa.string()),
-             pa.array(np.where(sizes > 0, share, 0)), pa.array(least), pa.array(letters[:, 0].astype(np.int64)),
-             pa.array(rejected)],
+             pa.array([model.languages[b] if n else "und" for b, n in zip(best, known)], pa.string()),
+             pa.array(np.where(known, share, 0)), pa.array(least), pa.array(letters), pa.array(rejected)],
             ["doc_id", "lang_pred", "score", "bits", "n_letters", "rejected"])
 
     return map_slices(docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text"), score,
-                      "doc_id long, lang_pred string, score double, bits double, n_letters long, rejected boolean")
+                      "doc_id long, lang_pred string, score double, bits double, n_letters long, rejected boolean",
+                      SLICE_BYTES)
+
+
+def accepted(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Rows of ``docs`` whose text is not rejected, all columns unchanged, in one pass without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, SLICE_BYTES):
+            *_, rejected = _judged(part.column(place).cast(pa.string()).to_pylist(), shared.value)
+            if not rejected.all():
+                yield part.filter(pa.array(~rejected))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def fit(docs: DataFrame, per_language: int = 1000, tolerance: float = 2.0) -> LanguageModels | None:
@@ -162,12 +193,12 @@ def fit(docs: DataFrame, per_language: int = 1000, tolerance: float = 2.0) -> La
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]), F.col("lang"))
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))]), F.col("lang"))
     sample = known.withColumn("draw", draw / share).where("draw < 1")
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         pairs = [(word, lang) for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist())
-                 for word in LETTERS.findall(text.lower())]
+                 for word in letter_runs(text)]
         return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["word", "lang"])
 
     def words(rows: DataFrame) -> list[tuple]:
@@ -180,9 +211,15 @@ def fit(docs: DataFrame, per_language: int = 1000, tolerance: float = 2.0) -> La
     if not len(counted):
         return None
     models = train(counted["word"].tolist(), counted["lang"].tolist(), counted["count"].tolist())
-    rest = sample.where("draw >= 0.5").select(F.lit(0).alias("doc_id"), "text")
-    seen = identify(rest, models).where("lang_pred <> 'und'").select("bits", "n_letters").toArrow().to_pandas()
-    if len(seen) >= 100:
+
+    def seen_in(rows: DataFrame) -> pd.DataFrame:
+        return (identify(rows.select(F.lit(0).alias("doc_id"), "text"), models)
+                .where("lang_pred <> 'und'").select("bits", "n_letters").toArrow().to_pandas())
+
+    seen = seen_in(sample.where("draw >= 0.5"))
+    if not len(seen):
+        seen = seen_in(sample)
+    if len(seen):
         models.centre = float(seen["bits"].median())
         excess = models.excess(seen["bits"], seen["n_letters"])
         models.limit = float(tolerance * max(excess.quantile(0.999), 1.0))

@@ -8,24 +8,32 @@ import numpy as np
 
 
 class WordTable:
-    """Maps words to rows of numbers; unseen words are valued together.
+    """Maps words to rows of numbers; unseen words are valued in blocks.
 
-    Holds at most ``most`` words besides those of the current call, then
-    starts afresh.
+    Holds words of at most ``most_letters`` letters together, besides those of
+    the current call, then starts afresh. A block holds about ``block_letters``.
     """
 
-    def __init__(self, values_of: Callable[[list], np.ndarray], most: int = 500_000) -> None:
-        self.values_of, self.most = values_of, most
+    def __init__(self, values_of: Callable[[list], np.ndarray], most_letters: int = 4_000_000,
+                 block_letters: int = 200_000) -> None:
+        self.values_of, self.most_letters, self.block_letters = values_of, most_letters, block_letters
         self.index: dict = {}
+        self.letters = 0
         self.values = np.zeros((0, 0))
 
+    def _valued(self, words: list) -> np.ndarray:
+        sizes = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // self.block_letters
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(words)]
+        return np.concatenate([self.values_of(words[a:b]) for a, b in zip(cuts, cuts[1:])])
+
     def __call__(self, words: Sequence) -> np.ndarray:
         """One row for each of ``words``, which must not be empty."""
-        if len(self.index) > self.most:
-            self.index, self.values = {}, self.values[:0]
+        if self.letters > self.most_letters:
+            self.index, self.values, self.letters = {}, np.zeros((0, 0)), 0
         new = [word for word in set(words) if word not in self.index]
         if new:
-            rows, used = self.values_of(new), len(self.index)
+            rows, used = self._valued(new), len(self.index)
+            self.letters += sum(map(len, new))
             if used + len(new) > len(self.values):
                 grown = np.zeros((2 * (used + len(new)), *rows.shape[1:]), rows.dtype)
                 grown[:used] = self.values[:used] if used else 0
