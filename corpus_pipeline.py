@@ -28,10 +28,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language of the corpus."""
     models = language_id.fit(docs)
-    if models is None:
-        return docs
-    rejected = language_id.identify(docs, models).where("rejected and doc_id is not null").select("doc_id").distinct()
-    return _without(docs, rejected)
+    return docs if models is None else language_id.accepted(docs, models)
 
 
 def _without_lines(docs: DataFrame, passage_words: int | None) -> DataFrame:
