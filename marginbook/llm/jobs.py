@@ -14,13 +14,19 @@ from marginbook.llm import (
     language_id,
     line_dedup,
     near_dedup,
+    periodic_runs,
     quality_rules,
     secret_scan,
     suffix_tree,
     toxicity,
+    url_filter,
+    vector_codes,
 )
 from marginbook.llm.frames import documents
 
+# Hosts with paths that are always judged alike, subdomains included.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document under the 50k byte-level vocabulary.
@@ -101,3 +107,38 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_dedup.near_duplicates(documents(spark, folder), width=4).drop("text_hash")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's url, by rule or by the model of the library's labelled table."""
+    model = url_filter.fit(url_filter.labelled_urls(spark))
+    return url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES, model)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most repeats, and checksums of all.
+
+    Of runs with equal length per period, the first is given, then the one of
+    the shortest period; without a run its columns are null.
+    """
+    found = periodic_runs.find_runs(docs)
+    ahead = F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(F.signum(b["length"] * a["period"] - a["length"] * b["period"]), F.lit(0)),
+        F.nullif(F.signum(a["start"] - b["start"]), F.lit(0)), F.signum(a["period"] - b["period"])).cast("int"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    most = F.get(ahead, F.lit(0))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+             F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors, also summed by label, and the codebooks' checksum."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    coded = coded.checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books and books.digest()).cast("string").alias("codebooks_sha256"))
