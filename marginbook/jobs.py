@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators import (approx, balances, cleaning, graph, ledgers, loans, lots, positions,
+from marginbook.operators import (approx, balances, cleaning, debts, graph, ledgers, loans, lots, positions,
                                   reconcile, reports, restated, slicing)
 from marginbook.plans import csv_lines, export, lookup
 from marginbook.session import checkpoint_root, ensure_utc, scratch_path
@@ -102,6 +102,10 @@ def crypto_loans(spark: SparkSession, folder: str) -> DataFrame:
     return loans.crypto_loans(_events(spark, folder))
 
 
+def net_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return debts.net_loans(_events(spark, folder))
+
+
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:
     return loans.open_positions(_block_stats(spark, folder))
 

@@ -6,7 +6,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from marginbook.operators import (balances, cleaning, ledgers, loans, lots, positions, reconcile, reports,
+from marginbook.operators import (balances, cleaning, debts, ledgers, loans, lots, positions, reconcile, reports,
                                   restated, slicing)
 
 
@@ -27,6 +27,7 @@ def oracle_queries() -> dict[str, str]:
         "loan_events": loans.LOAN_EVENTS_SQL,
         "usdc_loans": loans.USDC_LOANS_SQL,
         "crypto_loans": loans.CRYPTO_LOANS_SQL,
+        "net_loans": debts.NET_LOANS_SQL,
         "open_positions": loans.OPEN_POSITIONS_SQL,
         "block_cash_flow": loans.BLOCK_CASH_FLOW_SQL,
         "account_pair_summary": loans.ACCOUNT_PAIR_SUMMARY_SQL,
