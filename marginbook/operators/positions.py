@@ -32,9 +32,14 @@ def order_key():
     return F.struct(F.col("seq"), F.col("fill_id"))
 
 
-def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None,
+                     carried: DataFrame | None = None) -> DataFrame:
     """Valid, de-duplicated fills with trade-ledger columns and their position state.
 
+    ``carried`` lets a history go on where earlier fills ended: one row per
+    account_id and market with the ``end_amount``, ``end_total``, ``end_block``
+    and ``end_fills`` reached so far. Without one a pair starts flat.
+
     Adds ``cum_amount``, ``cum_total`` and ``cum_size`` (exact running sums of
     signed size, signed notional and size), ``running_sum``, ``is_flat``, ``block`` and
     ``row_in_pair`` (0-based index of the fill within its account and pair).
@@ -53,17 +58,32 @@ def positioned_fills(fills: DataFrame, rows_per_bucket: int | None = None) -> Da
                          {"cum_amount": F.col("amount"), "cum_total": F.col("total"),
                           "cum_size": F.abs(F.col("amount")),
                           "cum_n": F.lit(1).cast("bigint")}, info)
+    if carried is not None:
+        first = _carried_on(first, carried, cum_amount="end_amount", cum_total="end_total", cum_n="end_fills")
     first = first.select(
         "*",
         F.bround(F.col("cum_amount"), 8).cast(M.POSITION).alias("running_sum"))
     first = first.select("*", (F.col("running_sum") == 0).alias("is_flat"))
     second = running_sums(first, KEYS, ORDER,
                           {"block": F.col("is_flat").cast("bigint")}, info, exclusive=True)
+    if carried is not None:
+        second = _carried_on(second, carried, block="end_block")
     return second.select(
         *[c for c in second.columns if c not in (HOT, "cum_n", BUCKET)],
         (F.col("cum_n") - 1).cast("bigint").alias("row_in_pair"))
 
 
+def _carried_on(rows: DataFrame, carried: DataFrame, **sums: str) -> DataFrame:
+    """Add to each running sum the value of the named column of ``carried``."""
+    kinds = {name: rows.schema[name].dataType for name in sums}
+    start = carried.select(*KEYS, *[F.col(column).cast(kinds[name]).alias(f"_from_{name}") for name, column in sums.items()])
+    room = {name: "decimal(36,18)" if name == "cum_total" else kinds[name] for name in sums}
+    return rows.join(start, KEYS, "left").select(
+        *[c for c in rows.columns if c not in sums],
+        *[(F.col(name).cast(room[name]) + F.coalesce(F.col(f"_from_{name}").cast(room[name]), F.lit(0)))
+          .cast(kinds[name]).alias(name) for name in sums])
+
+
 def running_position(positioned: DataFrame) -> DataFrame:
     return positioned.select("fill_id", "account_id", "pair", "seq", "running_sum")
 
