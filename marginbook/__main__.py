@@ -1,6 +1,7 @@
 """Command line: run the export, slice an export folder, or show a named job.
 
     python -m marginbook export TABLES OUT
+    python -m marginbook import-files Trades.csv Transfers.csv Funding.csv ACCOUNT_ID OUT
     python -m marginbook export-csv Trades.csv Transfers.csv Funding.csv ACCOUNT_ID OUT
     python -m marginbook slice OUT 2025-03-01 2025-03-31
     python -m marginbook show usdc_loans TABLES [--rows 20]
@@ -18,7 +19,7 @@ from marginbook.session import build_session
 NAMED_JOBS = sorted(
     name for name, fn in vars(jobs).items()
     if callable(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-    and name not in ("run_export", "run_export_from_csv"))
+    and not name.startswith("run_"))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,12 +29,14 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("export", help="write every ledger of the tables as CSV")
     p.add_argument("tables")
     p.add_argument("out")
-    p = sub.add_parser("export-csv", help="write every ledger of one account's exchange CSV files")
-    p.add_argument("trades")
-    p.add_argument("transfers")
-    p.add_argument("funding")
-    p.add_argument("account_id", type=int)
-    p.add_argument("out")
+    for name, does in (("export-csv", "write every ledger of one account's exchange CSV files"),
+                       ("import-files", "write the ledgers a tax product imports from one account's exchange CSV files")):
+        p = sub.add_parser(name, help=does)
+        p.add_argument("trades")
+        p.add_argument("transfers")
+        p.add_argument("funding")
+        p.add_argument("account_id", type=int)
+        p.add_argument("out")
     p = sub.add_parser("slice", help="slice an export folder to a date range")
     p.add_argument("folder")
     p.add_argument("start")
@@ -56,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "export-csv":
         jobs.run_export_from_csv(spark, args.trades, args.transfers, args.funding, args.account_id, args.out)
         export.written_files(spark, args.out).orderBy("ledger", "account_id", "pair").show(50, False)
+    elif args.command == "import-files":
+        print(jobs.run_import_files_from_csv(spark, args.trades, args.transfers, args.funding, args.account_id, args.out))
     elif args.command == "slice":
         slicer = export.slice_csv_folder if args.flat else export.folder_slice
         out = slicer(spark, args.folder, args.start, args.end)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marginbook.operators import (approx, balances, cleaning, debts, graph, ledgers, loans, lots, positions,
                                   reconcile, reports, restated, slicing)
 from marginbook.plans import csv_lines, export, lookup
+from marginbook.plans.named_files import FILE
 from marginbook.session import checkpoint_root, ensure_utc, scratch_path
 from marginbook.sources import export_files
 from marginbook.sources import tables as T
@@ -377,19 +378,20 @@ def tax_import_files(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = _run_folder(spark, "imports")
     csv_lines.write_import_files(T.fills(spark, folder), T.transfers(spark, folder),
                                  T.funding_payments(spark, folder), out_dir)
-    return (csv_lines.read_lines(spark, out_dir, ["account_id", "ledger"])
-            .withColumn("account_id", F.col("account_id").cast("bigint")))
+    return csv_lines.read_lines(spark, out_dir, ["account_id"]).select(
+        F.col("account_id").cast("bigint").alias("account_id"),
+        F.regexp_replace(FILE, r"\.csv$", "").alias("ledger"), "line_no", "fields")
 
 
 def uploaded_file_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
     """Slice every uploaded CSV file to [start, end], write the slices to a fresh folder and list their lines.
 
-    Each slice lies in a folder named after its file, within one named after
-    the file's id, which keeps files of equal name apart.
+    Each slice has the name of its file and lies in a folder named after the
+    file's id, which keeps files of equal name apart.
     """
     slices = export_files.file_slices(T.export_files(ensure_utc(spark), folder), start, end)
-    csv_lines.write_lines(slices.withColumn("fields", F.concat(F.array("date_text"), "fields")),
-                          ["file_id", "file_name"], ["line_no"], _run_folder(spark, "slices"))
+    whole = slices.withColumn("fields", F.concat(F.array("date_text"), "fields")).withColumnRenamed("file_name", FILE)
+    csv_lines.write_lines(whole, ["file_id"], ["line_no"], _run_folder(spark, "slices"))
     return slices.select("file_id", "file_name", "line_no", "date", "fields")
 
 
@@ -415,6 +417,18 @@ def large_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.large_withdrawals(T.transfers(ensure_utc(spark), folder))
 
 
+def run_import_files_from_csv(spark: SparkSession, trades_csv: str, transfers_csv: str, funding_csv: str,
+                              account_id: int, out_dir: str) -> str:
+    """From one account's exchange CSV files to the six ledger files that the tax product imports."""
+    from marginbook.sources import exchange_csv
+
+    spark = ensure_utc(spark)
+    csv_lines.write_import_files(exchange_csv.read_trades(spark, trades_csv, account_id),
+                                 exchange_csv.read_transfers(spark, transfers_csv, account_id),
+                                 exchange_csv.read_funding(spark, funding_csv, account_id), out_dir)
+    return out_dir
+
+
 def run_export_from_csv(spark: SparkSession, trades_csv: str, transfers_csv: str, funding_csv: str,
                         account_id: int, out_dir: str) -> str:
     """The whole export for one account's exchange CSV files (the exchange's own format)."""
