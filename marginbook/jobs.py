@@ -341,7 +341,10 @@ def audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_lookup(spark: SparkSession, folder: str, kind: str = "trade", pair: str | None = None) -> DataFrame:
-    return lookup.pair_lookup(_positioned(spark, folder), kind, pair)
+    fills = T.fills(ensure_utc(spark), folder)
+    if pair is not None:  # reaches the scan
+        fills = fills.where(F.col("market") == pair.removesuffix("C"))
+    return lookup.pair_lookup(positions.positioned_fills(fills), kind, pair)
 
 
 # Whole exports -------------------------------------------------------------------

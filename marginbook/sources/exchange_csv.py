@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from marginbook.functions import money as M
 from marginbook.functions.times import parse_fill_time, parse_iso
+from marginbook.sources.csv_records import read_records
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
+    return read_records(spark, path, line_end=None)
 
 
 def _row_id() -> Column:
