@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions import money as M
-from marginbook.operators import loans, positions
+from marginbook.operators import positions
 from marginbook.operators.cleaning import validate_fills
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
-from marginbook.plans.incremental import LOAN_COLUMNS, changed_pairs
+from marginbook.plans.incremental import changed_pairs
 from marginbook.plans.keyed_table import KeyedTable
+from marginbook.plans.resumed_loans import ResumedLoans
 from marginbook.sources import schemas
 from marginbook.streaming.common import landing_stream, with_trigger
 
@@ -127,14 +128,14 @@ def position_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, os.path.join(out_dir, "position_blocks"), ["fill_id"])
 
 
-def loan_event_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(out_dir, "loan_events"), ["account_id", "pair", "block", "label"])
+def loan_store(spark: SparkSession, out_dir: str) -> ResumedLoans:
+    """Where :func:`start_loan_events` keeps its results; read them with ``loan_events()``."""
+    return ResumedLoans(spark, os.path.join(out_dir, "loans"))
 
 
-def _revise(spark: SparkSession, out_dir: str, emit_positions: bool, emit_loans: bool):
+def _revise_positions(spark: SparkSession, out_dir: str):
     landed = landed_table(spark, out_dir)
     pos_table = position_table(spark, out_dir)
-    loan_table = loan_event_table(spark, out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -146,17 +147,9 @@ def _revise(spark: SparkSession, out_dir: str, emit_positions: bool, emit_loans:
                 return
             fills = landed.read().join(changed.select("account_id", "market"),
                                        ["account_id", "market"], "left_semi")
-            positioned = positions.positioned_fills(fills).persist()
-            try:
-                if emit_positions:
-                    pos_table.replace_keys(positions.position_blocks(positioned),
-                                           changed.select(*PAIR_GROUP), bid, group=PAIR_GROUP)
-                if emit_loans:
-                    events = loans.loan_events(loans.block_stats(positioned)).select(*LOAN_COLUMNS)
-                    loan_table.replace_keys(events, changed.select(*PAIR_GROUP), bid, group=PAIR_GROUP)
-            finally:
-                positioned.unpersist()
-                changed.unpersist()
+            pos_table.replace_keys(positions.position_blocks(positions.positioned_fills(fills)),
+                                   changed.select(*PAIR_GROUP), bid, group=PAIR_GROUP)
+            changed.unpersist()
         finally:
             batch.unpersist()
 
@@ -174,7 +167,7 @@ def start_position_blocks(spark: SparkSession, source_dir: str, out_dir: str, ch
     running sums and blocks of the fills after it.
     """
     writer = (_fills(spark, source_dir, max_files_per_trigger).writeStream
-              .foreachBatch(_revise(spark, out_dir, True, False))
+              .foreachBatch(_revise_positions(spark, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, processing_time).start()
 
@@ -182,13 +175,14 @@ def start_position_blocks(spark: SparkSession, source_dir: str, out_dir: str, ch
 def start_loan_events(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = 1,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Margin loan and repayment events, upserted per account, pair, block and leg.
+    """Margin loan and repayment events of all fills landed so far.
 
-    Events of the pairs a micro-batch touches are recomputed and replaced, so
-    an open block's repayment follows its latest fill and blocks renumbered by
-    a late fill lose their stale events.
+    Each micro-batch goes on from the stored summaries of the pairs it touches,
+    so an open block's repayment follows its latest fill. A late fill renews
+    the blocks after it, and those that no longer exist lose their events.
     """
+    store = loan_store(spark, out_dir)
     writer = (_fills(spark, source_dir, max_files_per_trigger).writeStream
-              .foreachBatch(_revise(spark, out_dir, False, True))
+              .foreachBatch(lambda batch, number: store.apply(batch, f"{number:018d}"))
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, processing_time).start()
