@@ -332,8 +332,10 @@ def date_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end:
     return out
 
 
-def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
-    return slicing.block_slice(positions.position_audit(_positioned(spark, folder)), start, end)
+def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END,
+                keep_single_trade_blocks: bool = False) -> DataFrame:
+    return slicing.block_slice(positions.position_audit(_positioned(spark, folder)), start, end,
+                               keep_single_trade_blocks=keep_single_trade_blocks)
 
 
 def audit_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,6 @@ def test_block_slices_of_worked_example(spark):
     for (start, end), rows in cases.items():
         got = sorted(r["row_number"] for r in slicing.block_slice(btc, start, end).collect())
         assert got == rows, (start, end, got)
+    for (start, end), rows in {("2023-01-03", "2023-02-02"): [2, 3, 4, 5], ("2023-01-03", "2023-01-03"): [2]}.items():
+        kept = slicing.block_slice(btc, start, end, keep_single_trade_blocks=True)
+        assert sorted(r["row_number"] for r in kept.collect()) == rows
