@@ -4,6 +4,8 @@
     python -m marginbook import-files Trades.csv Transfers.csv Funding.csv ACCOUNT_ID OUT
     python -m marginbook export-csv Trades.csv Transfers.csv Funding.csv ACCOUNT_ID OUT
     python -m marginbook slice OUT 2025-03-01 2025-03-31
+    python -m marginbook store-audit TABLES ARCHIVE
+    python -m marginbook slice-audit ARCHIVE 2025-03-01 2025-03-31 DEST
     python -m marginbook show usdc_loans TABLES [--rows 20]
     python -m marginbook write usdc_loans TABLES DEST
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 import argparse
 
 from marginbook import jobs
-from marginbook.plans import export
+from marginbook.plans import audit_archive, export
 from marginbook.session import build_session
 
 NAMED_JOBS = sorted(
@@ -42,6 +44,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("start")
     p.add_argument("end")
     p.add_argument("--flat", action="store_true", help="a flat folder of ledger CSV files")
+    p = sub.add_parser("store-audit", help="store the audit ledgers by month in a new folder")
+    p.add_argument("tables")
+    p.add_argument("archive")
+    p = sub.add_parser("slice-audit", help="cut stored audit ledgers to a date range, as parquet in a new folder")
+    p.add_argument("archive")
+    p.add_argument("start")
+    p.add_argument("end")
+    p.add_argument("dest")
     p = sub.add_parser("show", help="print the first rows of a named job")
     p.add_argument("job", choices=NAMED_JOBS)
     p.add_argument("tables")
@@ -65,6 +75,10 @@ def main(argv: list[str] | None = None) -> None:
         slicer = export.slice_csv_folder if args.flat else export.folder_slice
         out = slicer(spark, args.folder, args.start, args.end)
         print(out)
+    elif args.command == "store-audit":
+        print(jobs.run_store_audit(spark, args.tables, args.archive))
+    elif args.command == "slice-audit":
+        audit_archive.slice_archive(spark, args.archive, args.start, args.end).write.parquet(args.dest)
     elif args.command == "show":
         getattr(jobs, args.job)(spark, args.tables).show(args.rows, False)
     else:

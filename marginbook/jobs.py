@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators import (approx, balances, cleaning, debts, graph, ledgers, loans, lots, positions,
                                   reconcile, reports, restated, slicing)
-from marginbook.plans import csv_lines, export, lookup
+from marginbook.plans import audit_archive, csv_lines, export, lookup
 from marginbook.plans.named_files import FILE
 from marginbook.session import checkpoint_root, ensure_utc, scratch_path
 from marginbook.sources import export_files
@@ -338,6 +338,17 @@ def block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end:
                                keep_single_trade_blocks=keep_single_trade_blocks)
 
 
+def run_store_audit(spark: SparkSession, folder: str, root: str) -> str:
+    """Store the audit ledgers of all pairs by month in the new folder ``root``."""
+    return audit_archive.write_archive(_positioned(spark, folder), root)
+
+
+def archived_block_slice(spark: SparkSession, folder: str, start: str = SLICE_START, end: str = SLICE_END) -> DataFrame:
+    """Store the audit ledgers by month in a fresh folder and cut the slice from the months it covers."""
+    root = run_store_audit(spark, folder, _run_folder(spark, "audit"))
+    return audit_archive.slice_archive(spark, root, start, end)
+
+
 def audit_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return slicing.audit_by_month(position_audit(spark, folder))
 

@@ -60,6 +60,7 @@ def oracle_queries() -> dict[str, str]:
         "yearly_statement": reports.YEARLY_STATEMENT_SQL,
         "position_audit": slicing.POSITION_AUDIT_SQL,
         "block_slice": slicing.BLOCK_SLICE_SQL,
+        "archived_block_slice": slicing.BLOCK_SLICE_SQL,
         "date_slice": slicing.DATE_SLICE_SQL,
         "audit_by_month": slicing.AUDIT_BY_MONTH_SQL,
         "fifo_gains": lots.FIFO_GAINS_SQL,
