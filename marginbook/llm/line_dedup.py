@@ -27,13 +27,13 @@ def _key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """One row per non-blank line, with its number of words."""
+    """One row per non-blank line, with its place in the text and its number of words."""
     text = F.col("text").cast("string")
     return (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
                         F.xxhash64(text).alias("body"), F.xxhash64(F.col(site)).alias("site"),
-                        F.explode(F.split(text, "\n")).alias("line"))
+                        F.posexplode(F.split(text, "\n")).alias("at", "line"))
             .where(F.col("line").rlike(r"\S"))
-            .select("doc", "body", "site", _key(F.col("line")).alias("line"),
+            .select("doc", "body", "site", "at", _key(F.col("line")).alias("line"),
                     (F.length(_plain(F.col("line"))) - F.length(F.translate(_plain(F.col("line")), " ", "")) + 1).alias("words")))
 
 
@@ -73,30 +73,24 @@ def remove_boilerplate(docs: DataFrame, least_sites: int = 3, site: str = "sourc
     """
     checkpoint_root(docs.sparkSession)
     common = boilerplate(docs, least_sites, site, passage_words=passage_words).checkpoint()
-    found = (_lines(docs, site).join(common, "line").groupBy("doc", "body")
-             .agg(F.collect_set(F.when(F.col("doc") != F.col("owner"), F.col("line"))).alias("lost"),
-                  F.collect_set(F.when(F.col("doc") == F.col("owner"), F.col("line"))).alias("own")))
-
-    doc, body, lost, own, keys, n = (free_name(docs, c) for c in (
-        "doc", "body", "lost", "own", "keys", "n_removed_lines"))
-    found = found.toDF(doc, body, lost, own)
+    # Places of the lines to take out; one shuffle by document serves both steps.
+    found = (_lines(docs, site).join(common, "line").repartition("doc", "body")
+             .groupBy("doc", "body", "line", "owner").agg(F.collect_set("at").alias("places"), F.min("at").alias("first"))
+             .select("doc", "body", F.when(F.col("doc") == F.col("owner"), F.array_except("places", F.array("first")))
+                     .otherwise(F.col("places")).alias("places"))
+             .groupBy("doc", "body").agg(F.flatten(F.collect_list("places")).alias("lost")).where("size(lost) > 0"))
+
+    doc, body, lost, n = (free_name(docs, c) for c in ("doc", "body", "lost", "n_removed_lines"))
     text = F.col("text").cast("string")
     joined = docs.withColumns({
         doc: F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), body: F.xxhash64(text),
-    }).join(found, [doc, body], "left")
-
-    def stays(pair: Column, i: Column, pairs: Column) -> Column:
-        key = pair["key"]
-        return ~F.array_contains(F.col(lost), key) & (
-            ~F.array_contains(F.col(own), key) | (F.array_position(pairs["key"], key) == i + 1))
+    }).join(found.toDF(doc, body, lost), [doc, body], "left")
 
-    split = F.transform(F.split(text, "\n"), lambda line: F.struct(
-        line.alias("line"), F.when(line.rlike(r"\S"), _key(line)).otherwise(F.lit(None)).alias("key")))
-    kept = F.transform(F.array(split), lambda pairs: F.filter(
-        pairs, lambda pair, i: F.coalesce(stays(pair, i, pairs), F.lit(True))))[0]
+    # The text is split once, and lines are taken by place, so time grows with their number.
+    kept = F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(lost)), lambda at: F.get(lines, at)))[0]
     changed = F.col(lost).isNotNull()
-    joined = joined.withColumn(keys, F.when(changed, kept["line"]))
     return joined.select(
-        *[F.when(changed, F.array_join(F.col(keys), "\n")).otherwise(text).alias(c) if c == "text" else F.col(f"`{c}`")
+        *[F.when(changed, F.array_join(kept, "\n")).otherwise(text).alias(c) if c == "text" else F.col(f"`{c}`")
           for c in docs.columns],
-        F.when(changed, F.size(F.split(text, "\n")) - F.size(keys)).otherwise(0).cast("long").alias(n))
+        F.when(changed, F.size(lost)).otherwise(0).cast("long").alias(n))
