@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question asked with
 other values has the same template. Windows of template words are hash-joined
 between documents and benchmark items; the values behind the placeholders must
-then replace each other consistently. Texts in another letter case have the
+then replace each other consistently. Windows of placeholders alone, as in lists
+of numbers, say nothing about a question and match by value. Texts in another letter case have the
 same words, but not the same names; so windows with names also take part with
 the names as plain words.
 """
@@ -25,6 +26,7 @@ UNITS = (
     "days week weeks month months year years dollar dollars cent cents euro euros percent degree degrees").split()
 UNIT_HASHES = np.sort(split_words(pa.array(UNITS)).hashes)
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
+BY_VALUE = np.uint64(0x5BD1E995)  # keeps windows that match by value apart from all others
 FILTER_BITS = 26  # a fixed 8 MB, whatever the size of the benchmark
 SLICE = 4 << 20
 
@@ -74,6 +76,8 @@ def _rows(part: pa.RecordBatch, width: int, key: str, keep: np.ndarray | None) -
     name = template == NAME
     names = np.concatenate([[0], np.cumsum(name)])
     found, first = windows(template, owner, width)
+    words = np.concatenate([[0], np.cumsum(template > NAME)])
+    found = np.where(words[first + width] > words[first], found, windows(plain ^ BY_VALUE, owner, width)[0])
     blind, again = windows(np.where(name, plain, template), owner, width)
     named = names[again + width] > names[again] if len(again) else np.zeros(0, bool)
     found, first = np.concatenate([found, blind[named]]), np.concatenate([first, again[named]])
