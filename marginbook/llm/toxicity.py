@@ -32,14 +32,15 @@ def features_of(text: str | None) -> set[bytes]:
 
 @dataclass
 class SeverityModel:
-    """P(grade > k) is the logistic function of the summed weights minus ``thresholds[k]``."""
+    """P(grade > grades[k]) is the logistic function of the summed weights minus ``thresholds[k]``."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
-    flag_at: float = 0.5  # P(grade > 0) from which a text counts as toxic
+    grades: np.ndarray  # those learnt from, in order
+    flag_at: float = 0.5  # chance of more than the lowest grade from which a text counts as toxic
 
     def above(self, score: np.ndarray) -> np.ndarray:
-        """P(grade > k) for each score and k."""
+        """P(grade > grades[k]) for each score and k."""
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
@@ -53,12 +54,11 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width
     shares = np.array([(grades > k).mean() for k in range(top)])
     cuts, w = np.log((1 - shares) / shares), np.zeros(width)
     ahead_w, ahead_cuts, t = w.copy(), cuts.copy(), 1.0
-    v = np.ones(width)  # power iteration: the curvature bounds the step
-    for _ in range(12):
-        v = np.bincount(columns, np.bincount(rows, v[columns], n)[rows], width).astype(float)
-        size = np.linalg.norm(v)
-        v /= size or 1.0
-    step = 3.0 * n / max(size, 1.0)
+    # Each weight has its own step, within the bound that the words beside it set:
+    # frequent words don't slow down rare ones. The thresholds count like as many
+    # words as a text has on average, which lets them move as fast as the weights.
+    beside = np.bincount(rows, minlength=n) + len(rows) / n
+    step, cut_step = 3.0 * n / np.maximum(np.bincount(columns, beside[rows], width), 1), 1.5
     for _ in range(steps):
         score = np.bincount(rows, ahead_w[columns], n)
         # Edges of each grade's interval on the latent scale, and the density there.
@@ -70,7 +70,7 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width
         new_w = ahead_w - step * np.bincount(columns, slope[rows], width)
         new_w = np.sign(new_w) * np.maximum(np.abs(new_w) - step * penalty, 0)
         pull = np.array([d_low[grades == k + 1].sum() - d_high[grades == k].sum() for k in range(top)]) / n
-        new_cuts = np.maximum.accumulate(ahead_cuts - pull)
+        new_cuts = np.maximum.accumulate(ahead_cuts - cut_step * pull)
         t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
         ahead_w = new_w + (t - 1) / t_next * (new_w - w)
         ahead_cuts = new_cuts + (t - 1) / t_next * (new_cuts - cuts)
@@ -79,13 +79,11 @@ def fit_weights(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width
     return w, cuts
 
 
-def fit(docs: DataFrame, grades: DataFrame, sample: int = 6000, least_documents: int = 8,
-        most_share: float = 0.1) -> SeverityModel | None:
+def fit(docs: DataFrame, grades: DataFrame, sample: int = 6000, least_documents: int = 8) -> SeverityModel | None:
     """Fit on about ``sample`` documents graded 0, 1, 2, ... in ``grades`` (doc_id, grade).
 
-    Words in fewer than ``least_documents`` of them, or in more than
-    ``most_share``, are left out. A fifth of
-    the sample sets the flagging threshold, amid those with the best balance of
+    Grades may have gaps. Words in fewer than ``least_documents`` of them are
+    left out. A fifth of the sample sets the flagging threshold, amid those with the best balance of
     misses and false alarms. ``None`` if the sample doesn't hold at least two grades.
     """
     graded = grades.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -108,20 +106,20 @@ def fit(docs: DataFrame, grades: DataFrame, sample: int = 6000, least_documents:
     names, columns = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
     at = np.repeat(np.arange(len(y)), listed.value_lengths().to_numpy())
     spread = np.bincount(columns, minlength=len(names))
-    common = (spread >= least_documents) & (spread <= max(most_share * len(y), least_documents))
+    common = spread >= least_documents
     place = np.cumsum(common) - 1
     at, columns = at[common[columns]], place[columns[common[columns]]]
-    y = np.searchsorted(np.unique(y), y)
+    levels, y = np.unique(y, return_inverse=True)
     fitted = np.arange(len(y)) % 5 != 0
     mine = fitted[at]
     w, cuts = fit_weights((np.cumsum(fitted) - 1)[at[mine]], columns[mine], y[fitted], int(common.sum()))
     words = [name for name, ok in zip(names, common) if ok]
-    model = SeverityModel({words[i]: float(w[i]) for i in np.flatnonzero(w)}, cuts)
+    model = SeverityModel({words[i]: float(w[i]) for i in np.flatnonzero(w)}, cuts, levels)
     toxic = model.above(np.bincount(at, w[columns], len(y)))[:, 0]
-    levels = np.linspace(0.05, 0.95, 19)
+    limits = np.linspace(0.05, 0.95, 19)
     found = [2 * ((toxic > a) & (y > 0) & ~fitted).sum() / max(1, ((toxic > a) & ~fitted).sum() + ((y > 0) & ~fitted).sum())
-             for a in levels]
-    best = [a for a, f in zip(levels, found) if f >= max(found) - 0.005]
+             for a in limits]
+    best = [a for a, f in zip(limits, found) if f >= max(found) - 0.005]
     model.flag_at = float(np.median(best))
     return model
 
@@ -129,7 +127,8 @@ def fit(docs: DataFrame, grades: DataFrame, sample: int = 6000, least_documents:
 def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Severity of every whole text: doc_id, severity, grade, toxic_probability and is_toxic.
 
-    ``severity`` is the expected grade and ``grade`` the likeliest one. A null
+    ``severity`` is the expected grade. ``grade`` is the lowest one for texts that
+    don't count as toxic, and the likeliest of the others for those that do. A null
     or empty text has no words and gets the severity of such a text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -138,11 +137,13 @@ def grade_texts(docs: DataFrame, model: SeverityModel) -> DataFrame:
         weights = shared.value.weights
         sums = np.array([sum(weights[w] for w in sorted(weights.keys() & features_of(t)))
                          for t in part.column("text").to_pylist()], float)
-        above = shared.value.above(sums)
+        above, grades = shared.value.above(sums), shared.value.grades
         each = -np.diff(above, axis=1, prepend=1, append=0)
+        toxic = above[:, 0] > shared.value.flag_at
+        likeliest = np.where(toxic, 1 + each[:, 1:].argmax(axis=1), 0)
         return pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(above.sum(axis=1)), pa.array(each.argmax(axis=1).astype(np.int32)),
-             pa.array(above[:, 0]), pa.array(above[:, 0] > shared.value.flag_at)],
+            [part.column("doc_id"), pa.array(grades[0] + above @ np.diff(grades)), pa.array(grades[likeliest].astype(np.int32)),
+             pa.array(above[:, 0]), pa.array(toxic)],
             ["doc_id", "severity", "grade", "toxic_probability", "is_toxic"])
 
     return map_slices(docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text"), score,

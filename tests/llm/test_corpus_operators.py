@@ -83,6 +83,14 @@ def test_lines_on_many_sites_stay_once(spark, odd):
         str(r["text"]) for r in odd.collect())
 
 
+def test_texts_of_many_shared_lines(spark):
+    lines = [f"shared line {i}" for i in range(60_000)]
+    texts = ["\n".join([f"own {i}", *lines[i:], "", lines[9]]) for i in range(3)]
+    rows = {r["doc_id"]: r for r in line_dedup.remove_boilerplate(frame(spark, texts)).collect()}
+    assert rows[0]["text"] == "\n".join(["own 0", *lines, ""]) and rows[0]["n_removed_lines"] == 1
+    assert rows[1]["text"] == "own 1\nshared line 1\n" and rows[2]["text"] == "own 2\n"
+
+
 def test_repeated_passages_stay_once(spark):
     dice = random.Random(7)
     passage, other, short = prose(dice, 50), prose(dice, 60), prose(dice, 49)
@@ -151,6 +159,14 @@ def test_one_occurrence_among_many_variants_is_enough(spark):
     assert all((rows[i]["exact_share"] == 1) == (i < 12) for i in rows)
 
 
+def test_lists_of_numbers_match_by_value(spark):
+    numbers = "12 7 19 4 33 8 21 5 16 40 2 11 9 27"
+    benchmark = spark.createDataFrame([(7, f"What is the sum of {numbers}?")], "item_id long, text string")
+    other = " ".join(str(int(n) * 3 + 1) for n in numbers.split())
+    docs = frame(spark, [f"Scores of the day: {other} and so on.", f"So what is the sum of {numbers}?"])
+    assert [r["doc_id"] for r in decontamination.contaminated(docs, benchmark).collect()] == [1]
+
+
 def test_long_quotes_count_whatever_the_items_length(spark):
     words = prose(random.Random(9), 200).split()
     benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
@@ -183,6 +199,19 @@ def test_severity_follows_the_graded_words(spark, odd):
     assert toxicity.grade_texts(odd, model).count() == 6
 
 
+@pytest.mark.parametrize("marks", [{0: "", 1: "you zorgface", 2: "die zorgface grumbleword"}, {0: "", 2: "you zorgface"}])
+def test_grades_keep_their_values(spark, marks):
+    dice = random.Random(6)
+    # Made-up insults stand for toxic language; every third or second text has one.
+    graded = [(i, list(marks)[i % len(marks)]) for i in range(400)]
+    model = toxicity.fit(frame(spark, [f"{prose(dice, 30)} {marks[g]}" for _, g in graded]),
+                         spark.createDataFrame(graded, "doc_id long, grade int"))
+    texts = [f"{prose(dice, 30)} {mark}" for mark in marks.values()] + ["nice day"]
+    rows = toxicity.grade_texts(frame(spark, texts), model).orderBy("doc_id").collect()
+    assert [r["grade"] for r in rows] == [*marks, 0]
+    assert [r["is_toxic"] for r in rows] == [g > 0 for g in marks] + [False]
+
+
 def test_secrets_of_the_patterns_stay_and_the_network_learns(spark, odd):
     dice = random.Random(8)
     # Invented credentials and addresses.
