@@ -2,7 +2,8 @@
 
 The patterns give sure findings. The network reads every other candidate, a
 long run of credential characters, together with the text around it, and adds
-those that look like the labelled findings it was trained on.
+those that look like the labelled findings it was trained on. Candidates longer
+than its window are read in overlapping pieces.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.frames import map_slices
+from marginbook.llm.labelled_secrets import labelled
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -24,9 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")  # runs are maximal, so this equals filtering whole runs
 KINDS = ("assign", "access", "hex", "learned")
 
-# A candidate is a run of credential or address characters with a digit and a letter in it.
+# A candidate is a run of credential or address characters.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@:-]{12,}")
 BEFORE, INSIDE, AFTER = 20, 40, 4
+STEP = INSIDE // 2
 WIDTH = BEFORE + INSIDE + AFTER
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -44,16 +47,20 @@ def known_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Runs the network looks at."""
-    return [m.span() for m in CANDIDATE.finditer(text)
-            if re.search(r"\d", m[0], re.ASCII) and re.search(r"[A-Za-z]", m[0])]
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
-def window(text: str, start: int, end: int) -> bytes:
-    """A candidate's start and its surroundings as WIDTH bytes; other than ASCII becomes ``~``."""
-    parts = (text[max(0, start - BEFORE):start].rjust(BEFORE, "\0"),
-             text[start:min(end, start + INSIDE)].ljust(INSIDE, "\0"),
-             text[end:end + AFTER].ljust(AFTER, "\0"))
-    return "".join(parts).encode("ascii", "replace").replace(b"?", b"~")
+def pieces(text: str, start: int, end: int) -> list[bytes]:
+    """Overlapping windows over a whole candidate and its surroundings, each of WIDTH bytes.
+
+    Other characters than ASCII become ``~``.
+    """
+    found = []
+    for at in range(start, max(start + 1, end - STEP), STEP):
+        stop = min(end, at + INSIDE)
+        parts = text[max(0, at - BEFORE):at].rjust(BEFORE, "\0"), text[at:stop].ljust(INSIDE, "\0"), text[stop:stop + AFTER]
+        found.append("".join(parts).ljust(WIDTH, "\0").encode("ascii", "replace").replace(b"?", b"~"))
+    return found
 
 
 @dataclass
@@ -100,19 +107,16 @@ class CharacterNetwork:
                       -rate * d_patch[:, :, i * e:(i + 1) * e])
 
 
-def train(windows: list[bytes], labels: list[bool], recall: float = 0.95, rounds: int = 20) -> CharacterNetwork | None:
+def train(windows: list[bytes], labels: list[bool], recall: float = 0.98, rounds: int = 12) -> CharacterNetwork:
     """Fit the network; its threshold is the highest that keeps ``recall`` on a held-out fifth.
 
     Half of the windows lose the text before the candidate, so that the
-    candidate itself has to count. ``None`` without findings and others.
+    candidate itself has to count.
     """
     letters = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH).copy()
-    y = np.array(labels, float)
-    if not 0 < y.sum() < len(y):
-        return None
-    dice, net = np.random.default_rng(7), CharacterNetwork.start()
-    test = np.arange(len(y)) % 5 == 0 if len(y) >= 100 else np.ones(len(y), bool)
-    fitted = np.flatnonzero(~test if len(y) >= 100 else test)
+    y, dice, net = np.array(labels, float), np.random.default_rng(7), CharacterNetwork.start()
+    order = dice.permutation(len(y))
+    test, fitted = order[:len(y) // 5], order[len(y) // 5:]
     weights = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     for turn in range(rounds):
         dice.shuffle(fitted)
@@ -121,29 +125,35 @@ def train(windows: list[bytes], labels: list[bool], recall: float = 0.95, rounds
             seen = letters[rows]
             seen[dice.random(len(rows)) < 0.5, :BEFORE] = 0
             net.learn(seen, y[rows], weights[rows], 0.3 * (1 - turn / rounds))
-    found = np.sort(net._forward(letters[test & (y > 0)])[3]) if (test & (y > 0)).any() else np.array([0.5])
-    net.threshold = float(max(found[int((1 - recall) * len(found))] * 0.999, 0.5))
+    found = np.sort(net._forward(letters[test[y[test] > 0]])[3])
+    net.threshold = float(found[int((1 - recall) * len(found))])
     return net
 
 
-def fit(docs: DataFrame, sample: int = 3000) -> CharacterNetwork | None:
-    """Train on at most about ``sample`` candidates of ``docs``, chosen by a hash.
+def fit(docs: DataFrame, sample: int = 4000, examples: int = 3000) -> CharacterNetwork:
+    """Train on the labelled ``examples`` and on at most ``sample`` windows of ``docs``, chosen by a hash.
 
-    A candidate counts as a labelled finding if a fixed pattern covers it.
+    Of the latter, those that a fixed pattern covers are findings, and the
+    others show what else the corpus holds; every fifth of these is also learnt
+    in capitals, as whole texts may be written so.
     """
 
     def collect(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text in part.column("text").to_pylist():
             known = known_spans(text) if text else []
-            rows += [(window(text, a, b), any(s < b and a < e for s, _, e in known))
-                     for a, b in (candidates(text) if text else [])]
+            for a, b in candidates(text) if text else []:
+                is_known = any(s < b and a < e for s, _, e in known)
+                rows += [(piece, is_known) for piece in pieces(text, a, b)]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()),
                                            pa.array([r[1] for r in rows], pa.bool_())], ["window", "found"])
 
-    rows = map_slices(docs.selectExpr("cast(text as string) text"), collect, "window binary, found boolean").distinct()
-    chosen = rows.orderBy(F.xxhash64("window"), "found").limit(sample).collect()
-    return train([bytes(r["window"]) for r in chosen], [r["found"] for r in chosen])
+    rows = map_slices(docs.selectExpr("cast(text as string) text"), collect, "window binary, found boolean")
+    chosen = [(bytes(r["window"]), r["found"]) for r in rows.groupBy(F.xxhash64("window").alias("rank"), "window").agg(
+        F.max("found").alias("found")).orderBy("rank", "window").limit(sample).collect()]
+    chosen += [(window.upper(), False) for window, is_known in chosen[::5] if not is_known]
+    chosen += [(piece, is_secret) for text, a, b, is_secret in labelled(examples) for piece in pieces(text, a, b)]
+    return train([window for window, _ in chosen], [is_secret for _, is_secret in chosen])
 
 
 def listed(spans: list[Span]) -> str:
@@ -167,7 +177,9 @@ def scan(docs: DataFrame, network: CharacterNetwork | None) -> DataFrame:
         open_ = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text)
                  if not any(s < b and a < e for s, _, e in known[i])]
         if net is not None and open_:
-            chances = net.probabilities([window(texts[i], a, b) for i, a, b in open_])
+            read = [pieces(texts[i], a, b) for i, a, b in open_]
+            begins = np.cumsum([0] + [len(r) for r in read[:-1]])
+            chances = np.maximum.reduceat(net.probabilities([piece for r in read for piece in r]), begins)
             for (i, a, b), p in zip(open_, chances):
                 if p >= net.threshold:
                     added[i].append((a, 3, b))

@@ -212,19 +212,70 @@ def test_grades_keep_their_values(spark, marks):
     assert [r["is_toxic"] for r in rows] == [g > 0 for g in marks] + [False]
 
 
-def test_secrets_of_the_patterns_stay_and_the_network_learns(spark, odd):
+def test_secrets_of_the_patterns_stay_and_the_network_adds_others(spark, odd):
     dice = random.Random(8)
     # Invented credentials and addresses.
-    key = lambda n: "".join(dice.choices("0123456789abcdef", k=n))
-    texts = [f"{prose(dice, 5)} " + (f"password={key(20)} x" if i % 2 else f"jo{i}.smith@mail{i}.example.com x") for i in range(300)]
+    key = lambda n: "".join(dice.choices("0123456789abcdefghijkLMNOPQRSTUVWXYZ", k=n))
+    kinds = (lambda i: f"password={key(20)} x", lambda i: f"jo{i}.smith@mail{i}.example.com x",
+             lambda i: f"sent with the header Bearer {key(30)} x",
+             lambda i: f"https://hooks.example.org/a-rather-long-path/of-plain-words/{key(36)} x")
+    texts = [f"{prose(dice, 5)} {kinds[i % 4](i)}" for i in range(400)]
     docs = frame(spark, [*texts, "Token: short", "AKIA" + "Z9" * 8, None])
-    network = secret_scan.fit(docs)
-    rows = {r["doc_id"]: r for r in secret_scan.scan(docs, network).collect()}
-    assert rows[1]["n_assign"] == 1 and rows[300]["spans"] == "" and rows[301]["spans"] == "access:0:20"
-    assert sum(rows[i]["n_learned"] for i in range(0, 300, 2)) < 8
+    rows = {r["doc_id"]: r for r in secret_scan.scan(docs, secret_scan.fit(docs.where("doc_id % 4 < 2"))).collect()}
+    assert rows[0]["n_assign"] == 1 and rows[400]["spans"] == "" and rows[401]["spans"] == "access:0:20"
+    added = [sum(rows[i]["n_learned"] for i in range(kind, 400, 4)) for kind in range(4)]
+    assert added[0] == 0 and added[1] < 5 and added[2] > 85 and added[3] > 85, added
+    start = texts[2].index("Bearer ") + 7
+    assert f"learned:{start}:{start + 30}" == rows[2]["spans"] or not rows[2]["n_learned"]
     assert secret_scan.scan(odd, None).where("spans <> ''").count() == 0
 
 
+@pytest.mark.parametrize("length", [12, 40, 41, 60, 61, 500])
+def test_every_character_of_a_candidate_is_read(length):
+    text = "see " + "".join(chr(48 + i % 10) for i in range(length)) + " x"
+    read = secret_scan.pieces(text, 4, 4 + length)
+    covered = {20 * k + i for k, piece in enumerate(read) for i in range(min(40, length - 20 * k))}
+    assert covered == set(range(length)) and all(len(piece) == secret_scan.WIDTH for piece in read)
+
+
+def test_patterns_equal_a_plain_search(spark):
+    dice = random.Random(3)
+    # Invented fragments around the borders of the three patterns.
+    parts = ["password", "Token", "api_key", "apikey", "AKIA", "=", ": ", '"', "'", " ", "-", "Z" * 12, "a1" * 4, "f0" * 16, "f" * 31, "é"]
+    texts = ["".join(dice.choices(parts, k=12)) for _ in range(300)]
+    rows = secret_scan.scan(frame(spark, texts), None).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        runs = lambda allowed, i: next((j for j in range(i, len(text)) if text[j] not in allowed), len(text))
+        digits, capitals = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        want, i = [], 0
+        while i < len(text):  # maximal runs of hexadecimal digits
+            end = runs(digits + "abcdef", i)
+            want += [(i, 2, end)] if end - i >= 32 else []
+            i = max(end, i + 1)
+        i = 0
+        while i < len(text):
+            end = runs(capitals + digits, i + 4) if text.startswith("AKIA", i) else i
+            want += [(i, 1, end)] if end - i >= 16 else []
+            i = end if end > i + 4 else i + 1
+        i = 0
+        while i < len(text):
+            name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey")
+                         if text[i:i + len(n)].lower() == n), None)
+            end = i
+            if name:
+                at = i + len(name)
+                at += text[at:at + 1] in ("'", '"') and at < len(text)
+                at = runs(" ", at)
+                if text[at:at + 1] in ("=", ":") and at < len(text):
+                    at = runs(" ", at + 1)
+                    at += text[at:at + 1] in ("'", '"') and at < len(text)
+                    end = runs(capitals + capitals.lower() + digits + "+/_.=-", at)
+                    want += [(i, 0, end)] if end - at >= 8 else []
+                    end = end if end > at else i
+            i = max(end, i + 1)
+        assert row["spans"] == secret_scan.listed(want), text
+
+
 def test_scores_use_what_comes_before(spark, odd):
     from pyspark.sql import functions as F
 
