@@ -16,7 +16,7 @@ from marginbook.plans.incremental import changed_pairs
 from marginbook.plans.keyed_table import KeyedTable
 from marginbook.plans.resumed_loans import ResumedLoans
 from marginbook.sources import schemas
-from marginbook.streaming.common import landing_stream, with_trigger
+from marginbook.streaming.common import landing_stream, start_with_disk_state, with_trigger
 
 PAIR_GROUP = ["account_id", "pair"]
 
@@ -72,7 +72,7 @@ def start_fill_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpo
                      processing_time: str | None = None) -> StreamingQuery:
     """Pass every fill on once: later copies of a fill_id are dropped.
 
-    Every fill_id stays in the query's state, also across restarts, so files
+    Every fill_id stays in the query's state on disk, also across restarts, so files
     may land in any order and at any distance. The parquet sink commits each
     micro-batch exactly once.
     """
@@ -80,7 +80,7 @@ def start_fill_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpo
               .dropDuplicates(["fill_id"]))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
-    return with_trigger(writer, processing_time).start()
+    return start_with_disk_state(spark, with_trigger(writer, processing_time))
 
 
 # Minute volume ----------------------------------------------------------------------
