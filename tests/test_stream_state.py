@@ -10,7 +10,7 @@ from tests.fixtures import worked_fills
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-@pytest.mark.parametrize("start", ["start_fill_dedup"])
+@pytest.mark.parametrize("start", ["start_fill_dedup", "start_minute_volume"])
 def test_growing_state_lies_on_disk(spark, tmp_folder, start):
     before = spark.conf.get(PROVIDER, None)
     for _ in range(2):  # the second run restarts from the checkpoint, on copies of the same fills
