@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from marginbook.llm.frames import map_slices
+from marginbook.llm.word_tables import kept_for
 
 # The public split pattern of the byte-level rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -185,16 +186,6 @@ class ByteBpe:
         return out
 
 
-_coder: list = []  # the latest table of ranks and its coder; outlives a task in a reused worker
-
-
-def coder_of(ranks: dict[bytes, int]) -> ByteBpe:
-    """A coder for ``ranks`` that keeps its caches from task to task."""
-    if not _coder or _coder[0] is not ranks:
-        _coder[:] = [ranks, ByteBpe(ranks)]
-    return _coder[1]
-
-
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode every text; one row per document.
 
@@ -206,7 +197,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(part: pa.RecordBatch) -> pa.RecordBatch:
-        coder = coder_of(shared.value)
+        coder = kept_for(shared.value, lambda: ByteBpe(shared.value))
         counts, ids_sha, text_sha = [], [], []
         for text in part.column("text").to_pylist():
             packed = coder.encode_packed(text or "")

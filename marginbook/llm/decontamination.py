@@ -28,7 +28,7 @@ UNIT_HASHES = np.sort(split_words(pa.array(UNITS)).hashes)
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 BY_VALUE = np.uint64(0x5BD1E995)  # keeps windows that match by value apart from all others
 FILTER_BITS = 26  # a fixed 8 MB, whatever the size of the benchmark
-SLICE = 4 << 20
+SLICE = 1 << 20  # bytes of text per step; a step takes about 50 times as much memory
 
 _CODES = np.arange(256)
 DIGIT = (_CODES >= 48) & (_CODES <= 57)

@@ -126,7 +126,7 @@ def train(words: list[str], languages: list[str], counts: list[int], order: int
 
 def _judged(texts: list[str | None], model: LanguageModels) -> tuple[np.ndarray, ...]:
     """For each text: has letters, best language, its share and bits, letters, rejected."""
-    table = kept_for("language_id", model, lambda: WordTable(model.bits))
+    table = kept_for(model, lambda: WordTable(model.bits))
     found = [letter_runs(text or "") for text in texts]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     sums = np.zeros((len(found), len(model.languages) + 1))

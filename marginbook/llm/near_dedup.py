@@ -25,6 +25,7 @@ CHUNKS, PER_CHUNK = 8, 4
 PLACES = CHUNKS * PER_CHUNK
 MOST_ERRORS = 2 * CHUNKS - 1
 BLOCK = 2048  # documents of a cluster that one task compares with as many others
+SLICE = 1 << 20  # bytes of text described at once, in about 50 times as much memory
 _SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
 _NIBBLES = np.uint64(0x1111111111111111)
 
@@ -206,7 +207,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("id"), text,
                        F.xxhash64(text).alias("text_hash"))
     described = map_slices(docs, describe, "id long, text_hash long, n long, set long, s0 long, s1 long, "
-                                           "keys array<long>", 4 << 20).checkpoint()
+                                           "keys array<long>", SLICE).checkpoint()
     rows = described.select("id", "text_hash", "n", "set")
     sets = rows.where("n > 0").groupBy("set").agg(F.min("id").alias("id"))
 

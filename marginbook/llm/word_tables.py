@@ -43,11 +43,16 @@ class WordTable:
         return self.values[np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))]
 
 
-_latest: dict[str, tuple] = {}
+_latest: list = []  # one model and what was made for it
 
 
-def kept_for(name: str, model: object, make: Callable[[], object]) -> object:
-    """``make()`` for ``model``, reused by later tasks of the same worker."""
-    if name not in _latest or _latest[name][0] is not model:
-        _latest[name] = (model, make())
-    return _latest[name][1]
+def kept_for(model: object, make: Callable[[], object]) -> object:
+    """``make()`` for ``model``, reused by later tasks of the same worker.
+
+    Only the latest model's is held: workers outlive the stages of a job, and
+    the tables of finished ones would take memory from the next.
+    """
+    if not _latest or _latest[0] is not model:
+        _latest.clear()
+        _latest[:] = [model, make()]
+    return _latest[1]
