@@ -65,11 +65,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain items of the benchmark table, then passages that the others repeat.
 
-    In this order, the document that keeps a passage is one that stays.
+    In this order, the document that keeps a passage is one that stays. The
+    ids to drop lie in files, whose size Spark knows: while they are few, they
+    travel to the texts, which are read several times, and not the texts to them.
     """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.contaminated(docs, benchmark).select("doc_id").distinct().checkpoint()
-    return _without_lines(_without(docs, found), passage_words=50)
+    found = f"{checkpoint_root(spark)}/contaminated-{uuid.uuid4().hex}"
+    decontamination.contaminated(docs, benchmark).select("doc_id").distinct().write.parquet(found)
+    return _without_lines(_without(docs, spark.read.parquet(found)), passage_words=50)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
