@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.functions import money as M
 from marginbook.operators.cleaning import funding_parse
-from marginbook.plans.keyed_table import KeyedTable
+from marginbook.plans.batched_table import BatchedTable
 from marginbook.sources import schemas
 from marginbook.streaming.common import landing_stream, with_trigger
 
 
-def daily_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, out_dir, ["account_id", "day"])
+def daily_table(spark: SparkSession, out_dir: str) -> BatchedTable:
+    return BatchedTable(spark, out_dir, ["account_id", "day"])
 
 
 def start_daily_funding(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

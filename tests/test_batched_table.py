@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from marginbook.plans import incremental
+from marginbook.sources import schemas
+from marginbook.streaming import funding
 from tests.fixtures import worked_fills
 
 
@@ -37,3 +39,24 @@ def test_the_latest_row_of_a_key_holds_and_broken_batches_do_not_count(spark, tm
     assert sorted(r for r in rows if r[0] is not None) == want and rows.count((None, "x")) == 11
     store.upsert(spark.createDataFrame([(0, "new")], schema), "12")
     assert {r["k"]: r["v"] for r in store.read().where("k in (0, 99)").collect()} == {0: "new"}
+
+
+def _landed_twice(spark, tmp_folder, start, rows):
+    """Run a stream on two landings of the same rows; files it kept after the first, and after both."""
+    kept = []
+    for _ in range(2):
+        rows.write.mode("append").parquet(f"{tmp_folder}/landing")
+        start(spark, f"{tmp_folder}/landing", f"{tmp_folder}/out", f"{tmp_folder}/checkpoint", None).awaitTermination()
+        kept.append(_files(f"{tmp_folder}/out"))
+    return kept
+
+
+def test_daily_funding_stream_rewrites_no_earlier_days(spark, tmp_folder):
+    # A made-up payment that lands twice counts twice, as payments have no id.
+    paid = spark.createDataFrame([(7, "BTC-USD", "2025-01-01T10:00:00.000Z", "-1.5")],
+                                 "account_id long, market string, effective_at string, payment string")
+    paid = paid.selectExpr(*[f"cast({c if c in paid.columns else 'null'} as {kind}) {c}" for c, kind in
+                             (field.split() for field in schemas.FUNDING_PAYMENTS.split(", "))])
+    before, after = _landed_twice(spark, tmp_folder, funding.start_daily_funding, paid)
+    assert before and before.items() <= after.items()
+    assert [r["amount"] for r in funding.daily_table(spark, f"{tmp_folder}/out").read().collect()] == [-3]
