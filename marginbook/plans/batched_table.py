@@ -21,8 +21,10 @@ NUMBER = "_batch"
 
 
 class BatchedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str]) -> None:
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+    """``first_holds`` lets a key keep the row it came with, instead of taking the latest."""
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], first_holds: bool = False) -> None:
+        self.spark, self.path, self.key, self.first_holds = spark, path.rstrip("/"), list(key), first_holds
 
     def _batches(self) -> list[tuple[int, str]]:
         """Number and name of every complete batch, in order."""
@@ -38,16 +40,23 @@ class BatchedTable:
 
     def upsert(self, rows: DataFrame, batch_id: str) -> None:
         """Insert or replace rows by key; within ``rows`` one row per key is kept."""
+        self._add(one_per_key(rows, self.key), batch_id)
+
+    def _add(self, rows: DataFrame, batch_id: str) -> None:
         number = max((n for n, _ in self._batches()), default=0) + 1
-        (one_per_key(rows, self.key).withColumn(NUMBER, F.lit(number))
-         .write.mode("overwrite").parquet(f"{self.path}/{number}-{batch_id}"))
+        rows.withColumn(NUMBER, F.lit(number)).write.mode("overwrite").parquet(f"{self.path}/{number}-{batch_id}")
 
-    def read(self) -> DataFrame:
-        """The latest row of every key. Rows with a null in their key replace nothing and are all kept."""
+    def _stored(self) -> tuple[DataFrame, int]:
+        """All stored rows, and the number of batches they came in."""
         batches = self._batches()
-        rows = self.spark.read.parquet(*[f"{self.path}/{number}-{name}" for number, name in batches])
-        if len(batches) > 1:
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(NUMBER)))
+        return self.spark.read.parquet(*[f"{self.path}/{number}-{name}" for number, name in batches]), len(batches)
+
+    def read(self) -> DataFrame:
+        """The row that holds of every key. Rows with a null in their key replace nothing and are all kept."""
+        rows, batches = self._stored()
+        if batches > 1:
+            order = F.asc(NUMBER) if self.first_holds else F.desc(NUMBER)
+            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy(order))
             no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.key])
             rows = rows.withColumn("_age", newest).where((F.col("_age") == 1) | no_key).drop("_age")
         return rows.drop(NUMBER)

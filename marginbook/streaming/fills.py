@@ -12,6 +12,7 @@ from marginbook.functions import money as M
 from marginbook.operators import positions
 from marginbook.operators.cleaning import validate_fills
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
+from marginbook.plans.batched_table import BatchedTable
 from marginbook.plans.incremental import changed_pairs
 from marginbook.plans.keyed_table import KeyedTable
 from marginbook.plans.resumed_loans import ResumedLoans
@@ -27,12 +28,12 @@ def _fills(spark, source_dir, max_files):
 
 # Trade ledger -------------------------------------------------------------------
 
-def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(out_dir, "trade_ledger"), ["fill_id"])
+def ledger_table(spark: SparkSession, out_dir: str) -> BatchedTable:
+    return BatchedTable(spark, os.path.join(out_dir, "trade_ledger"), ["fill_id"], first_holds=True)
 
 
-def quarantine_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(out_dir, "quarantine"), ["fill_id"])
+def quarantine_table(spark: SparkSession, out_dir: str) -> BatchedTable:
+    return BatchedTable(spark, os.path.join(out_dir, "quarantine"), ["fill_id"], first_holds=True)
 
 
 def start_trade_ledger(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -40,9 +41,10 @@ def start_trade_ledger(spark: SparkSession, source_dir: str, out_dir: str, check
                        processing_time: str | None = None) -> StreamingQuery:
     """Keep the trade ledger and the fill quarantine current as fills land.
 
-    Each micro-batch appends the ledger rows of fills not seen before and the
-    rejected fills to their quarantine; copies of a written fill add nothing,
-    also when a batch is replayed after a restart.
+    Each micro-batch appends its ledger rows, and the rejected fills to their
+    quarantine, without going back over earlier ones. Copies of a written fill
+    don't count when the tables are read, also when a batch is replayed after a
+    restart.
     """
     ledger = ledger_table(spark, out_dir)
     quarantine = quarantine_table(spark, out_dir)
@@ -53,10 +55,10 @@ def start_trade_ledger(spark: SparkSession, source_dir: str, out_dir: str, check
             valid = (checked.where(F.col("reason").isNull())
                      .select("fill_id", "account_id", "seq", "created", "market",
                              F.col("side_norm").alias("side"), "size", "price", "fee"))
-            ledger.insert_new(with_trade_columns(valid).select(*TRADE_LEDGER_COLUMNS), str(batch_id))
+            ledger.upsert(with_trade_columns(valid).select(*TRADE_LEDGER_COLUMNS), str(batch_id))
             bad = (checked.where(F.col("reason").isNotNull())
                    .select("fill_id", "account_id", "market", "created_at", "reason"))
-            quarantine.insert_new(bad, str(batch_id))
+            quarantine.upsert(bad, str(batch_id))
         finally:
             checked.unpersist()
 
@@ -85,8 +87,8 @@ def start_fill_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
 # Minute volume ----------------------------------------------------------------------
 
-def minute_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, out_dir, ["market", "minute"])
+def minute_table(spark: SparkSession, out_dir: str) -> BatchedTable:
+    return BatchedTable(spark, out_dir, ["market", "minute"])
 
 
 def start_minute_volume(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -120,8 +122,8 @@ def start_minute_volume(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 # Positions and loans, revised as fills arrive -------------------------------------------
 
-def landed_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(out_dir, "landed_fills"), ["fill_id"])
+def landed_table(spark: SparkSession, out_dir: str) -> BatchedTable:
+    return BatchedTable(spark, os.path.join(out_dir, "landed_fills"), ["fill_id"], first_holds=True)
 
 
 def position_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -141,7 +143,7 @@ def _revise_positions(spark: SparkSession, out_dir: str):
         batch = batch.persist()
         try:
             bid = str(batch_id)
-            landed.insert_new(batch, bid)
+            landed.upsert(batch, bid)
             changed = changed_pairs(batch).persist()
             if changed.limit(1).count() == 0:
                 return

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from marginbook.operators.ledgers import trade_ledger
 from marginbook.plans import incremental
 from marginbook.sources import schemas
-from marginbook.streaming import funding
+from marginbook.streaming import fills, funding
 from tests.fixtures import worked_fills
 
 
@@ -60,3 +63,14 @@ def test_daily_funding_stream_rewrites_no_earlier_days(spark, tmp_folder):
     before, after = _landed_twice(spark, tmp_folder, funding.start_daily_funding, paid)
     assert before and before.items() <= after.items()
     assert [r["amount"] for r in funding.daily_table(spark, f"{tmp_folder}/out").read().collect()] == [-3]
+
+
+def test_trade_ledger_stream_reads_no_earlier_rows_and_keeps_the_first_of_copies(spark, tmp_folder):
+    rows = worked_fills(spark)
+    before, after = _landed_twice(spark, tmp_folder, fills.start_trade_ledger, rows)
+    assert before and before.items() <= after.items()
+    ledger = fills.ledger_table(spark, f"{tmp_folder}/out")
+    want = trade_ledger(rows)
+    assert sorted(ledger.read().select(*want.columns).collect()) == sorted(want.collect())
+    ledger.upsert(ledger.read().withColumn("side", F.lit("changed")), "again")
+    assert ledger.read().where("side = 'changed'").count() == 0
