@@ -60,3 +60,19 @@ class BatchedTable:
             no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in self.key])
             rows = rows.withColumn("_age", newest).where((F.col("_age") == 1) | no_key).drop("_age")
         return rows.drop(NUMBER)
+
+
+class GroupedTable(BatchedTable):
+    """Rows replaced by whole groups: those of a key's latest batch are all its rows."""
+
+    def upsert(self, rows: DataFrame, batch_id: str) -> None:
+        """Make ``rows`` the only ones of every key among them."""
+        self._add(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """All rows of every key's latest batch. A large group is joined, so that no task has to hold it."""
+        rows, batches = self._stored()
+        if batches > 1:
+            newest = rows.groupBy(*self.key).agg(F.max(NUMBER).alias(NUMBER))
+            rows = rows.join(newest, [*self.key, NUMBER], "left_semi")
+        return rows.drop(NUMBER)

@@ -12,9 +12,8 @@ from marginbook.functions import money as M
 from marginbook.operators import positions
 from marginbook.operators.cleaning import validate_fills
 from marginbook.operators.ledgers import TRADE_LEDGER_COLUMNS, with_trade_columns
-from marginbook.plans.batched_table import BatchedTable
+from marginbook.plans.batched_table import BatchedTable, GroupedTable
 from marginbook.plans.incremental import changed_pairs
-from marginbook.plans.keyed_table import KeyedTable
 from marginbook.plans.resumed_loans import ResumedLoans
 from marginbook.sources import schemas
 from marginbook.streaming.common import landing_stream, start_with_disk_state, with_trigger
@@ -126,8 +125,8 @@ def landed_table(spark: SparkSession, out_dir: str) -> BatchedTable:
     return BatchedTable(spark, os.path.join(out_dir, "landed_fills"), ["fill_id"], first_holds=True)
 
 
-def position_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, os.path.join(out_dir, "position_blocks"), ["fill_id"])
+def position_table(spark: SparkSession, out_dir: str) -> GroupedTable:
+    return GroupedTable(spark, os.path.join(out_dir, "position_blocks"), PAIR_GROUP)
 
 
 def loan_store(spark: SparkSession, out_dir: str) -> ResumedLoans:
@@ -149,8 +148,7 @@ def _revise_positions(spark: SparkSession, out_dir: str):
                 return
             fills = landed.read().join(changed.select("account_id", "market"),
                                        ["account_id", "market"], "left_semi")
-            pos_table.replace_keys(positions.position_blocks(positions.positioned_fills(fills)),
-                                   changed.select(*PAIR_GROUP), bid, group=PAIR_GROUP)
+            pos_table.upsert(positions.position_blocks(positions.positioned_fills(fills)), bid)
             changed.unpersist()
         finally:
             batch.unpersist()

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from marginbook.operators.ledgers import trade_ledger
+from marginbook.operators.positions import position_blocks, positioned_fills
 from marginbook.plans import incremental
+from marginbook.plans.batched_table import GroupedTable
 from marginbook.sources import schemas
 from marginbook.streaming import fills, funding
 from tests.fixtures import worked_fills
@@ -74,3 +76,18 @@ def test_trade_ledger_stream_reads_no_earlier_rows_and_keeps_the_first_of_copies
     assert sorted(ledger.read().select(*want.columns).collect()) == sorted(want.collect())
     ledger.upsert(ledger.read().withColumn("side", F.lit("changed")), "again")
     assert ledger.read().where("side = 'changed'").count() == 0
+
+
+def test_position_stream_rewrites_no_earlier_rows(spark, tmp_folder):
+    rows = worked_fills(spark)
+    before, after = _landed_twice(spark, tmp_folder, fills.start_position_blocks, rows)
+    assert before and before.items() <= after.items()
+    want = position_blocks(positioned_fills(rows))
+    assert sorted(fills.position_table(spark, f"{tmp_folder}/out").read().select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_a_group_holds_the_rows_of_its_latest_batch_alone(spark, tmp_folder):
+    store = GroupedTable(spark, f"{tmp_folder}/t", ["k"])
+    for name, rows in {"1": [(1, "a"), (1, "b"), (2, "c")], "2": [(1, "d"), (1, "d")]}.items():
+        store.upsert(spark.createDataFrame(rows, "k long, v string"), name)
+    assert sorted(tuple(r) for r in store.read().collect()) == [(1, "d"), (1, "d"), (2, "c")]
