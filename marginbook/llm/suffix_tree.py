@@ -2,8 +2,8 @@
 
 A context of up to a few bytes is kept only if what follows it differs enough
 from what follows its own suffix. Each byte of a text is predicted by the
-longest kept context before it. The tree becomes an automaton, so that many
-stretches of text advance together, one byte per step.
+longest kept context before it. The tree is a table with one row per sequence of
+bytes, so it grows with the corpus; texts meet the rows they need block by block.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.frames import map_slices, slices
+from marginbook.llm.frames import slices
 
 END = b"\n"  # can't occur within words, which white space separates
 DEPTH = 5
-LANE = 512  # bytes that are scored one after the other
-TREE_SHARE = 0.2  # of the tree in the chance of a token seen in training
+TREE_SHARE = 0.8  # of the tree in the chance of a token; word frequencies have the rest
+SPREAD = 1_000_003  # a prime, so that grams with the same last byte don't share a remainder
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -33,140 +34,76 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _laid_out(documents: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all documents, each after ``depth`` ends, with where it starts and stops.
+def grams_of(documents: list[list[bytes]], depth: int = DEPTH) -> np.ndarray:
+    """Every byte of all documents, in order, as a number with the ``depth`` bytes before it.
 
-    Every word is followed by one space and the last one by an end.
+    Every word is followed by one space and the last one by an end. Before its
+    first byte a document has ends only.
     """
     parts = [END * depth + b" ".join([*words, END]) for words in documents]
-    stops = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-    starts = np.concatenate([[0], stops[:-1]]) + depth
-    return np.frombuffer(b"".join(parts), np.uint8), starts, stops
-
-
-@dataclass
-class SuffixTree:
-    """The automaton of the kept contexts: next state and log10 probability by state and symbol."""
-
-    symbols: np.ndarray  # column of each byte value
-    step: np.ndarray
-    log: np.ndarray
-    depth: int
-
-    def score(self, documents: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of every token: each word with the space after it, and the ends."""
-        data, starts, stops = _laid_out(documents, self.depth)
-        width = self.step.shape[1]
-        padded = np.full((len(data) // LANE + 1) * LANE + self.depth, END[0], np.uint8)
-        padded[self.depth:self.depth + len(data)] = data
-        lanes = np.lib.stride_tricks.sliding_window_view(padded, LANE + self.depth)[::LANE]
-        seen = self.symbols[lanes.T]  # one row per step
-        state, logs = np.zeros(len(lanes), np.int32), np.empty((LANE, len(lanes)), np.float32)
-        step, log = self.step.ravel() * np.int32(width), self.log.ravel()
-        for i in range(LANE + self.depth):  # the first bytes of a lane only find its state
-            at = state + seen[i]
-            if i >= self.depth:
-                np.take(log, at, out=logs[i - self.depth], mode="clip")
-            state = np.take(step, at, mode="clip")
-        sums = np.concatenate([[0.0], np.cumsum(logs.T.ravel(), dtype=np.float64)])
-        finish = data == 32
-        finish[stops - 1] = True
-        ends = np.flatnonzero(finish) + 1
-        begins = np.concatenate([[0], ends[:-1]])
-        begins[np.searchsorted(ends, starts, "right")] = starts
-        return sums[ends] - sums[begins]
-
-
-def grow(rows: pd.DataFrame, total: float, depth: int = DEPTH) -> SuffixTree:
-    """Build the tree from counts: after ``k`` bytes of context, ``key`` (context and next byte) came ``n`` times.
-
-    A context stays if its divergence from its suffix, times its count,
-    exceeds what its number of parameters is worth (half their log of
-    ``total``). Distributions are smoothed towards the suffix's, the shortest
-    one towards equal chances for all bytes.
-    """
-    bytes_seen = np.unique(rows["key"].to_numpy()[rows["k"].to_numpy() == 0])
-    symbols = np.full(256, len(bytes_seen), np.int32)
-    symbols[bytes_seen] = np.arange(len(bytes_seen))
-    width = len(bytes_seen) + 1
-    rows = rows.assign(context=rows["key"].to_numpy() >> 8, symbol=symbols[rows["key"].to_numpy() & 255])
-    names: list[np.ndarray] = []
-    chances: list[np.ndarray] = []
-    kept: list[np.ndarray] = []
-    others = 257 - width  # byte values that the last column stands for
-    even = np.append(np.full(width - 1, 1 / 256), others / 256) if others else np.full(width, 1 / width)
-    for k in range(depth + 1):
-        mine = rows[rows["k"] == k]
-        contexts, at = np.unique(mine["context"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(contexts), width), np.float32)
-        np.add.at(counts, (at, mine["symbol"].to_numpy()), mine["n"].to_numpy())
-        if k:
-            above = np.searchsorted(names[-1], contexts & ((1 << 8 * (k - 1)) - 1))
-            parent = chances[-1][above]
-        else:
-            parent = np.tile(even, (len(contexts), 1))
-        size, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        smooth = ((counts + kinds * parent) / (size + kinds)).astype(np.float32)
-        gain = (counts * np.log(np.maximum(smooth, 1e-30) / parent)).sum(axis=1)
-        stays = (gain > 0.5 * kinds[:, 0] * math.log(max(total, 2))) | (k == 0)
-        names.append(contexts)
-        chances.append(np.where(stays[:, None], smooth, parent))
-        kept.append(stays)
-    # A state needs its suffixes and its beginnings as states, too.
-    for k in range(depth, 0, -1):
-        chosen = names[k][kept[k]]
-        kept[k - 1] |= np.isin(names[k - 1], chosen & ((1 << 8 * (k - 1)) - 1)) | np.isin(names[k - 1], chosen >> 8)
-    first = np.cumsum([0, *(int(x.sum()) for x in kept)])
-    step = np.zeros((first[-1], width), np.int32)
-    log = np.log10(np.concatenate([c[x] for c, x in zip(chances, kept)]))
-    if others > 1:
-        log[:, -1] -= math.log10(others)
-    chosen = [n[x] for n, x in zip(names, kept)]
-    for k in range(depth + 1):
-        rows_k = slice(first[k], first[k + 1])
-        if k:
-            step[rows_k] = step[first[k - 1] + np.searchsorted(chosen[k - 1], chosen[k] & ((1 << 8 * (k - 1)) - 1))]
-        if k < depth and len(chosen[k + 1]):
-            begin = first[k] + np.searchsorted(chosen[k], chosen[k + 1] >> 8)
-            step[begin, symbols[chosen[k + 1] & 255]] = first[k + 1] + np.arange(len(chosen[k + 1]))
-    return SuffixTree(symbols, step, log.astype(np.float32), depth)
-
+    begins = np.cumsum([0, *map(len, parts)])[:-1]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    inside = np.ones(len(data), bool)
+    for i in range(depth):
+        inside[begins + i] = False
+    packed = data[:len(data) - depth].astype(np.int64)
+    for i in range(1, depth + 1):
+        packed <<= 8
+        packed |= data[i:len(data) - depth + i]
+    return packed[inside[depth:]]
 
-def fit(texts: DataFrame, depth: int = DEPTH, least_share: float = 2e-5) -> SuffixTree:
-    """Count all of ``texts`` and build the tree.
 
-    Only contexts before at least ``least_share`` of all bytes are candidates,
-    so there are at most ``1 / least_share`` of each length, however large the
-    corpus.
-    """
+def count_grams(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """How often (n) every byte comes after the ``depth`` bytes before it (gram); a gram may have several rows."""
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def packed() -> Iterable[pa.RecordBatch]:
+            for i in range(0, len(keys), 1 << 17):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[i:i + (1 << 17)]), pa.array(counts[i:i + (1 << 17)])], ["gram", "n"])
+
         for part in slices(batches, 8 << 20):
-            data, starts, stops = _laid_out([words_of(t) for t in part.column("text").to_pylist()], depth)
-            packed = data[:len(data) - depth].astype(np.int64)
-            for i in range(1, depth + 1):
-                packed <<= 8
-                packed |= data[i:len(data) - depth + i]
-            inside = np.zeros(len(data) + 1, np.int8)
-            np.add.at(inside, starts, 1)
-            np.add.at(inside, stops, -1)
-            new, n = np.unique(packed[np.cumsum(inside)[depth:-1] > 0], return_counts=True)
+            new, n = np.unique(grams_of([words_of(t) for t in part.column("text").to_pylist()], depth), return_counts=True)
             keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, n])).astype(np.int64)
-        for i in range(0, len(keys), 1 << 17):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[i:i + (1 << 17)]), pa.array(counts[i:i + (1 << 17)])], ["gram", "n"])
+            if len(keys) > 4_000_000:
+                yield from packed()
+                keys, counts = keys[:0], counts[:0]
+        yield from packed()
+
+    return texts.selectExpr("cast(text as string) text").mapInArrow(count, "gram long, n long")
 
-    counted = (texts.selectExpr("cast(text as string) text").mapInArrow(grams, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    levels = (counted.select("n", F.explode(F.array(*[F.struct(
-        F.lit(k).alias("k"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")) for k in range(depth + 1)])).alias("g"))
-        .groupBy("g.k", "g.key").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("key", 8)))
-    common = (levels.groupBy("k", "context").agg(F.sum("n").alias("size"))
-              .where(F.col("size") >= least_share * total).select("k", "context"))
-    rows = levels.join(common, ["k", "context"]).select("k", "key", "n").toArrow().to_pandas()
-    return grow(rows, total, depth)
+
+def tree_chances(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """The tree's ``chance`` of the last byte of every ``gram`` after the bytes before it.
+
+    Every gram has one row; ``n`` tells how often it came in training, and those
+    to be predicted only have 0. A context stays if its divergence from its suffix, times its count,
+    exceeds what its number of parameters is worth (half their log of all bytes
+    counted). Distributions are smoothed towards the suffix's, the shortest one
+    towards equal chances for all bytes.
+    """
+    worth = 0.5 * math.log(max(grams.agg(F.sum("n")).first()[0] or 0, 2))
+    shorter = None
+    for k in range(depth + 1):
+        rows = grams if k == depth else (
+            grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")).agg(F.sum("n").alias("n")))
+        if shorter is None:
+            rows = rows.withColumn("parent", F.lit(1 / 256))
+        else:
+            rows = rows.withColumn("suffix", F.col("gram").bitwiseAND((1 << 8 * k) - 1)).join(
+                shorter.select(F.col("gram").alias("suffix"), F.col("chance").alias("parent")), "suffix")
+        context = Window.partitionBy(F.shiftright("gram", 8))  # up to 256 rows each
+        seen = F.col("n") > 0
+        rows = rows.withColumns({"size": F.sum("n").over(context), "kinds": F.count(F.when(seen, 1)).over(context)})
+        rows = rows.withColumn("smooth", F.when(F.col("size") > 0, (F.col("n") + F.col("kinds") * F.col("parent"))
+                                                / (F.col("size") + F.col("kinds"))))
+        gain = F.sum(F.when(seen, F.col("n") * F.ln(F.col("smooth") / F.col("parent")))).over(context)
+        stays = gain > worth * F.col("kinds") if k else F.lit(True)
+        shorter = rows.withColumn("stays", stays).select(
+            "gram", F.coalesce(F.when(F.col("stays"), F.col("smooth")), "parent").alias("chance"))
+    return shorter
 
 
 def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 16 << 20) -> DataFrame:
@@ -176,14 +113,14 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 16 << 20)
     n_tokens, n_known (tokens seen in training), train_tokens, base_score (log10
     probability by word counts with one added to each) and score (log10
     probability by the model). The model mixes the tree's probability of a
-    token's bytes, given the bytes before, with the token's own frequency; as in
-    the base score, all tokens unseen in training count as one event. A null
-    text has only its end.
+    token's bytes, given the bytes before, with the token's own frequency; a
+    token unseen in training has the tree's alone. A null text has only its end.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out")
-    tree = docs.sparkSession.sparkContext.broadcast(fit(training))
+    grams = (count_grams(training).union(count_grams(docs.where("held_out")).select("gram", F.lit(0).cast("long")))
+             .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -202,40 +139,69 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 16 << 20)
 
     counts = (training.select("text").mapInArrow(count, "word binary, c long")
               .groupBy("word").agg(F.sum("c").alias("c")).checkpoint())
-    sizes = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"),
-                       F.count_if(F.col("c") == 1).alias("once")).first()
+    sizes = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n_train, rest = int(sizes["n"]), math.log10(sizes["n"] + sizes["v"] + 1)
 
-    # Documents meet the counts of their words block by block: a block is small
-    # enough for a task, and a word travels once per block, not once per document.
+    # Documents meet what was learnt block by block: a block is small enough for a
+    # task, and a word or gram travels once per block, not once per document.
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = volume // block_bytes + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks))).repartition(int(blocks), "block")
-
-    def vocabulary(table: pa.Table) -> pa.Table:
-        words = {END}
-        for text in table["text"].to_pylist():
-            words.update(words_of(text))
-        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(words), pa.int64()),
-                         "word": pa.array(words, pa.binary())})
-
-    known = (dealt.groupBy("block").applyInArrow(vocabulary, "block long, word binary").join(counts, "word"))
-
-    # The chance of an unseen token is the share of those seen once (Good-Turing).
-    new = max(sizes["once"], 1) / (n_train + sizes["v"] + 1)
-
-    def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        times = dict(zip(found["word"].to_pylist(), found["c"].to_pylist()))
+    blocks = int(volume // block_bytes + 1)
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks))).repartition(blocks, "block")
+
+    # What was learnt is cut into as many shares as there are blocks. A block asks every
+    # share for its words and grams at once, and gets the answers in the same order.
+    def by_share(table: pa.Table) -> tuple[list[list[bytes]], list[np.ndarray]]:
+        words, grams = {END}, np.zeros(0, np.int64)
+        for part in slices(iter(table.select(["text"]).combine_chunks().to_batches()), 4 << 20):
+            documents = [words_of(text) for text in part.column("text").to_pylist()]
+            words.update(chain.from_iterable(documents))
+            grams = pd.unique(np.concatenate([grams, pd.unique(grams_of(documents))]))
+        dealt_words: list[list[bytes]] = [[] for _ in range(blocks)]
+        for word in sorted(words):
+            dealt_words[crc32(word) % blocks].append(word)
+        grams.sort()
+        share = grams % SPREAD % blocks
+        return dealt_words, np.split(grams[np.argsort(share, kind="stable")], np.cumsum(np.bincount(share, minlength=blocks))[:-1])
+
+    def ask(table: pa.Table) -> pa.Table:
+        words, grams = by_share(table)
+        return pa.table({"block": np.full(blocks, table["block"][0].as_py()), "share": np.arange(blocks),
+                         "words": pa.array([b" ".join(w) for w in words], pa.binary()),
+                         "grams": pa.array([g.tobytes() for g in grams], pa.binary())})
+
+    def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
+        of_words = pc.is_valid(learnt["word"])
+        counted, tree = learnt.filter(of_words), learnt.filter(pc.invert(of_words))
+        times = dict(zip(counted["word"].to_pylist(), counted["c"].to_pylist()))
+        place, logs = pd.Index(tree["gram"].to_numpy()), tree["log"].to_numpy()
+        words = (w.as_py().split(b" ") if w.as_py() else [] for w in asked["words"])
+        return pa.table({
+            "block": asked["block"], "share": asked["share"],
+            "counts": pa.array([np.fromiter(map(times.get, w, repeat(0)), np.int64).tobytes() for w in words], pa.binary()),
+            "logs": pa.array([logs[place.get_indexer(np.frombuffer(g.as_py(), np.int64))].tobytes() for g in asked["grams"]], pa.binary())})
+
+    learnt = counts.withColumn("share", F.crc32("word") % blocks).unionByName(
+        tree_chances(grams).select("gram", F.log10("chance").cast("float").alias("log"), (F.col("gram") % SPREAD % blocks).alias("share")),
+        allowMissingColumns=True)
+    answers = (dealt.groupBy("block").applyInArrow(ask, "block long, share long, words binary, grams binary").groupBy("share")
+               .cogroup(learnt.groupBy("share")).applyInArrow(answer, "block long, share long, counts binary, logs binary"))
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        (words, keys), answered = by_share(block), answered.sort_by("share")
+        times = dict(zip(chain.from_iterable(words), np.frombuffer(b"".join(answered["counts"].to_pylist()), np.int64).tolist()))
+        place, logs_of = pd.Index(np.concatenate(keys)), np.frombuffer(b"".join(answered["logs"].to_pylist()), np.float32)
         parts = []
         for part in slices(iter(block.combine_chunks().to_batches()), 4 << 20):
             documents = [words_of(text) for text in part.column("text").to_pylist()]
             n = np.fromiter(map(len, documents), np.int64, len(documents)) + 1
             tokens = chain.from_iterable(chain(words, (END,)) for words in documents)
-            c = np.fromiter(map(times.get, tokens, repeat(0)), np.float64, n.sum())
+            c = np.fromiter(map(times.__getitem__, tokens), np.float64, n.sum())
             first = np.cumsum(n) - n
-            spelled = tree.value.score(documents)
-            known = (1 - new) * (TREE_SHARE * 10.0 ** spelled + (1 - TREE_SHARE) * c / max(n_train, 1))
-            logs = np.log10(np.where(c > 0, np.maximum(known, 1e-300), new)) if n_train else spelled
+            grams = grams_of(documents)
+            stops = np.flatnonzero(np.isin(grams & 255, (32, END[0]))) + 1  # each word with the space after it, and the ends
+            spelled = np.add.reduceat(logs_of[place.get_indexer(grams)].astype(np.float64), np.concatenate([[0], stops[:-1]]))
+            mixed = TREE_SHARE * 10.0 ** spelled + (1 - TREE_SHARE) * c / max(n_train, 1)
+            logs = np.where(c > 0, np.log10(np.maximum(mixed, 1e-300)), math.log10(TREE_SHARE) + spelled) if n_train else spelled
             parts.append(pa.table({
                 "doc_id": part.column("doc_id"), "held_out": part.column("held_out"), "n_tokens": n,
                 "n_known": np.add.reduceat((c > 0).astype(np.int64), first),
@@ -244,6 +210,6 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = 16 << 20)
                 "score": np.add.reduceat(logs, first)}))
         return pa.concat_tables(parts)
 
-    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")

@@ -290,7 +290,58 @@ def test_scores_use_what_comes_before(spark, odd):
 
 
 def test_tree_chances_add_up_to_one(spark):
-    import numpy as np
+    from pyspark.sql import functions as F
+
+    seen = suffix_tree.count_grams(frame(spark, ["banana bandana cabana"] * 50))
+    context = F.shiftright("gram", 8)
+    all_bytes = seen.select(context.alias("c")).distinct().crossJoin(spark.range(256)).selectExpr("c * 256 + id", "0L")
+    sums = suffix_tree.tree_chances(seen.union(all_bytes).groupBy("gram").agg(F.sum("n").alias("n"))).groupBy(context).agg(F.sum("chance").alias("sum")).collect()
+    assert len(sums) > 15 and all(abs(r["sum"] - 1) < 1e-9 for r in sums)
+
+
+def test_scores_equal_a_plain_suffix_tree_with_rare_contexts(spark):
+    import math
+    from collections import Counter, defaultdict
+    from functools import cache
 
-    tree = suffix_tree.fit(frame(spark, ["banana bandana cabana"] * 50), least_share=1e-3)
-    assert np.allclose((10.0 ** tree.log[:, :-1]).sum(axis=1) + 10.0 ** tree.log[:, -1] * (257 - tree.log.shape[1]), 1, atol=1e-3)
+    from pyspark.sql import functions as F
+
+    # The long text makes every context of the others rarer than one byte in 50,000.
+    dice = random.Random(5)
+    texts = [prose(dice, 30) for _ in range(12)] + ["na " * 200_000, "quartz quartet"] + [prose(dice, 20), "quartz quarter Times", "", None]
+    learnt, depth = 14, suffix_tree.DEPTH
+    laid = [b"\n" * depth + b" ".join([*(t or "").lower().encode().split(), b"\n"]) for t in texts]
+    after = defaultdict(Counter)
+    for text in laid[:learnt]:
+        for i in range(depth, len(text)):
+            for k in range(depth + 1):
+                after[text[i - k:i]][text[i]] += 1
+    total = sum(after[b""].values())
+
+    def smoothed(context, byte):
+        seen, parent = after[context], chance(context[1:], byte) if context else 1 / 256
+        return (seen[byte] + len(seen) * parent) / (seen.total() + len(seen)), parent
+
+    @cache
+    def stays(context):
+        gain = sum(n * math.log(a / b) for byte, n in list(after[context].items()) for a, b in [smoothed(context, byte)])
+        return not context or gain > 0.5 * len(after[context]) * math.log(total)
+
+    @cache
+    def chance(context, byte):
+        if context not in after or not stays(context):
+            return chance(context[1:], byte)
+        return smoothed(context, byte)[0]
+
+    after = {context: Counter(dict(seen)) for context, seen in after.items()}
+    words = Counter(w for text in laid[:learnt] for w in [*text.split(), b"\n"])
+    got = suffix_tree.score_texts(frame(spark, texts), F.col("doc_id") >= learnt).orderBy("doc_id").collect()
+    for row, text in zip(got[learnt:], laid[learnt:]):
+        want, at = 0.0, depth
+        for word in [*text.split(), b"\n"]:
+            end = at + len(word) + (word != b"\n")
+            tree = math.prod(chance(text[i - depth:i], text[i]) for i in range(at, end))
+            want += math.log10(suffix_tree.TREE_SHARE * tree + (1 - suffix_tree.TREE_SHARE) * words[word] / words.total())
+            at = end
+        assert abs(row["score"] - want) < 1e-4, text
+    assert any(stays(context) and seen.total() < 2e-5 * total for context, seen in after.items() if context)
